@@ -132,7 +132,7 @@ def screened_species_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 def _exported_matrix(spark: SparkSession, root: str, level: str) -> DataFrame:
     m = _matrices.screened_matrix(read_counts(spark, root), read_lookup(spark, root), level)
-    return _reshape.with_position(_reshape.fill_blank(_export.as_text(m)), _jobs.MATRIX_ORDER,
+    return _reshape.with_position(_reshape.fill_blank(_export.as_text(m)), _jobs.matrix_order(),
                                   "row_index")
 
 
@@ -423,7 +423,7 @@ def export_long_csv(spark: SparkSession, root: str) -> DataFrame:
     file as read back."""
     path = os.path.join(new_output_dir(spark, "export_long_csv"), "densities_csv")
     long = _diversity.full_density(read_counts(spark, root), read_groups(spark, root))
-    _export.export_long_csv(long, path, _jobs.LONG_ORDER)
+    _export.export_long_csv(long, path, _jobs.long_order())
     return spark.read.schema(_LONG_TEXT_SCHEMA).csv(path, header=True, nullValue="\u0000",
                                                      escape='"')
 
@@ -433,7 +433,7 @@ def export_matrix_csv(spark: SparkSession, root: str) -> DataFrame:
     the file as read back."""
     path = os.path.join(new_output_dir(spark, "export_matrix_csv"), "genus_density_csv")
     m = _matrices.screened_matrix(read_counts(spark, root), read_lookup(spark, root), "genus")
-    written = _export.export_matrix_csv(m, path, _jobs.MATRIX_ORDER)
+    written = _export.export_matrix_csv(m, path, _jobs.matrix_order())
     return spark.read.schema(written.schema).csv(
         path, header=True, escape='"', ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False, nullValue="\u0000")

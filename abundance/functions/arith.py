@@ -12,10 +12,21 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-POS_INF = F.lit(float("inf"))
-NEG_INF = F.lit(float("-inf"))
-NAN = F.lit(float("nan"))
-NULL_DOUBLE = F.lit(None).cast("double")
+
+def _pos_inf() -> Column:
+    return F.lit(float("inf"))
+
+
+def _neg_inf() -> Column:
+    return F.lit(float("-inf"))
+
+
+def _nan() -> Column:
+    return F.lit(float("nan"))
+
+
+def _null_double() -> Column:
+    return F.lit(None).cast("double")
 
 
 def _col(c: Column | str) -> Column:
@@ -33,11 +44,11 @@ def ieee_divide(num: Column | str, den: Column | str) -> Column:
     n = _col(num).cast("double")
     d = _col(den).cast("double")
     return (
-        F.when(n.isNull() | d.isNull(), NULL_DOUBLE)
+        F.when(n.isNull() | d.isNull(), _null_double())
         .when(d != 0, F.try_divide(n, d))
-        .when(F.isnan(n) | (n == 0), NAN)
-        .when(n > 0, POS_INF)
-        .otherwise(NEG_INF)
+        .when(F.isnan(n) | (n == 0), _nan())
+        .when(n > 0, _pos_inf())
+        .otherwise(_neg_inf())
     )
 
 
@@ -45,9 +56,9 @@ def ieee_log(x: Column | str) -> Column:
     """Natural log: -Infinity at 0, NaN below 0 or for NaN, NULL for NULL."""
     v = _col(x).cast("double")
     return (
-        F.when(v.isNull(), NULL_DOUBLE)
-        .when(F.isnan(v) | (v < 0), NAN)
-        .when(v == 0, NEG_INF)
+        F.when(v.isNull(), _null_double())
+        .when(F.isnan(v) | (v < 0), _nan())
+        .when(v == 0, _neg_inf())
         .otherwise(F.ln(v))
     )
 

@@ -17,7 +17,10 @@ CANONICAL = [
     "group",
 ]
 
-_NULL = F.lit(None).cast("string")
+
+
+def _null():
+    return F.lit(None).cast("string")
 
 
 def from_taxa_lookup(lookup: DataFrame) -> DataFrame:
@@ -29,7 +32,7 @@ def from_taxa_lookup(lookup: DataFrame) -> DataFrame:
         F.col("general_species_desc").alias("genus_desc"),
         code_text("hi_lvl_cat").alias("hi_lvl_code"),
         "hi_lvl_desc",
-        _NULL.alias("group"),
+        _null().alias("group"),
     )
 
 
@@ -38,11 +41,11 @@ def from_taxa_levels(levels: DataFrame) -> DataFrame:
     return levels.select(
         code_text("code").alias("sp_code"),
         "species_description",
-        _NULL.alias("genus_code"),
-        _NULL.alias("genus_desc"),
+        _null().alias("genus_code"),
+        _null().alias("genus_desc"),
         code_text("hi_lvl_cat").alias("hi_lvl_code"),
         "hi_lvl_desc",
-        _NULL.alias("group"),
+        _null().alias("group"),
     )
 
 
@@ -51,10 +54,10 @@ def from_taxa_groups(groups: DataFrame) -> DataFrame:
     return groups.select(
         code_text("code").alias("sp_code"),
         "species_description",
-        _NULL.alias("genus_code"),
-        _NULL.alias("genus_desc"),
-        _NULL.alias("hi_lvl_code"),
-        _NULL.alias("hi_lvl_desc"),
+        _null().alias("genus_code"),
+        _null().alias("genus_desc"),
+        _null().alias("hi_lvl_code"),
+        _null().alias("hi_lvl_desc"),
         "group",
     )
 
