@@ -131,9 +131,8 @@ def screened_species_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _exported_matrix(spark: SparkSession, root: str, level: str) -> DataFrame:
-    m = _matrices.screened_matrix(read_counts(spark, root), read_lookup(spark, root), level)
-    return _reshape.with_position(_reshape.fill_blank(_export.as_text(m)), _jobs.matrix_order(),
-                                  "row_index")
+    return _matrices.screened_matrix_text(read_counts(spark, root), read_lookup(spark, root),
+                                          level)
 
 
 def genus_matrix(spark: SparkSession, root: str) -> DataFrame:
@@ -180,8 +179,8 @@ def pivot_wider(spark: SparkSession, root: str) -> DataFrame:
 
 def fill_blank(spark: SparkSession, root: str) -> DataFrame:
     """The genus matrix as text, one space for each absent cell."""
-    m = _matrices.screened_matrix(read_counts(spark, root), read_lookup(spark, root), "genus")
-    return _reshape.fill_blank(_export.as_text(m))
+    return _matrices.screened_matrix_text(read_counts(spark, root), read_lookup(spark, root),
+                                          "genus", numbered=False)
 
 
 def transpose_with_header(spark: SparkSession, root: str) -> DataFrame:
@@ -432,8 +431,9 @@ def export_matrix_csv(spark: SparkSession, root: str) -> DataFrame:
     """Write the genus matrix as fully quoted text with a row index; return
     the file as read back."""
     path = os.path.join(new_output_dir(spark, "export_matrix_csv"), "genus_density_csv")
-    m = _matrices.screened_matrix(read_counts(spark, root), read_lookup(spark, root), "genus")
-    written = _export.export_matrix_csv(m, path, _jobs.matrix_order())
+    written = _matrices.screened_matrix_text(read_counts(spark, root), read_lookup(spark, root),
+                                             "genus")
+    _export.write_matrix_csv(written, path)
     return spark.read.schema(written.schema).csv(
         path, header=True, escape='"', ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False, nullValue="\u0000")

@@ -50,41 +50,76 @@ def pivot_wider(
     values: list | None = None,
     on_collision: str = "raise",
     order_within: str | None = None,
+    cell_format=None,
+    fill: str | None = None,
+    row_order: str | None = None,
 ) -> DataFrame:
     """Long to wide without aggregation: one row per ``ids``, one column per
-    value of ``names_from``, absent cells NULL.
-
-    A cell that would receive two values raises ``CellCollision`` when the
-    result is computed (``on_collision='raise'``), or holds all values as an
-    array ordered by ``order_within`` (``on_collision='list'``).
+    value of ``names_from``, absent cells NULL (or ``fill``).
+
+    A cell that would receive two values fails the job when the result is
+    computed (``on_collision='raise'``), or holds all values as an array
+    ordered by ``order_within`` (``on_collision='list'``).  ``cell_format``
+    maps a cell value to its final form (such as text) once per cell, in long
+    form.  With ``row_order``, rows come out sorted by the ids' first value
+    and then by the smallest ``row_order`` of the row's cells.
     """
     if values is None:
         values = pivot_values(long, names_from)
     keyed = long.withColumn("__name", F.coalesce(F.col(names_from).cast("string"), F.lit(NA_NAME)))
     cell_keys = [*ids, "__name"]
+    extra = [F.min(row_order).alias("__order")] if row_order else []
     if on_collision == "raise":
         msg = F.concat(F.lit("matrix cell holds more than one value: "),
                        F.to_json(F.struct(*[F.col(c) for c in cell_keys])))
-        cells = keyed.groupBy(*cell_keys).agg(
-            F.when(F.count(F.lit(1)) > 1, F.raise_error(msg).cast("double"))
-            .otherwise(F.first(values_from)).alias("__value")
-        )
+        value = F.when(F.count(F.lit(1)) > 1, F.raise_error(msg)).otherwise(F.first(values_from))
+        cells = keyed.groupBy(*cell_keys).agg(value.alias("__value"), *extra)
     elif on_collision == "list":
         order = order_within or values_from
-        cells = keyed.groupBy(*cell_keys).agg(
-            F.transform(
-                F.array_sort(F.collect_list(F.struct(F.col(order).alias("k"),
-                                                     F.col(values_from).alias("v")))),
-                lambda s: s["v"],
-            ).alias("__value")
+        listed = F.transform(
+            F.array_sort(F.collect_list(F.struct(F.col(order).alias("k"),
+                                                 F.col(values_from).alias("v")))),
+            lambda x: x["v"],
         )
+        cells = keyed.groupBy(*cell_keys).agg(listed.alias("__value"), *extra)
     else:
         raise ValueError("on_collision must be 'raise' or 'list'")
+    if cell_format is not None:
+        cells = cells.withColumn("__value", cell_format(F.col("__value")))
     names = [column_name(v) for v in values]
-    wide = cells.groupBy(*ids).pivot("__name", names).agg(F.first("__value"))
+    wide = spread(cells, ids, "__name", "__value", names, fill=fill,
+                  order_col="__order" if row_order else None)
+    if row_order:
+        wide = wide.orderBy(F.col(ids[0]).asc_nulls_last(), F.col("__order").asc_nulls_last()) \
+            .drop("__order")
     return wide
 
 
+def spread(cells: DataFrame, ids: Sequence[str], name_col: str, value_col: str,
+           names: Sequence[str], fill: str | None = None,
+           order_col: str | None = None) -> DataFrame:
+    """Cells with at most one row per (``ids``, name) to one column per name.
+
+    Each output row gathers its own cells into a map (bounded by the number
+    of columns) and the columns are read from it in one projection, instead
+    of one aggregate per column.  ``order_col`` keeps the smallest value of
+    that cell column per row, under the same name.
+    """
+    extra = [F.min(order_col).alias(order_col)] if order_col else []
+    rows = cells.groupBy(*ids).agg(
+        F.map_from_entries(F.collect_list(F.struct(F.col(name_col), F.col(value_col))))
+        .alias("__cells"),
+        *extra,
+    )
+
+    def cell(n):
+        c = F.col("__cells")[F.lit(n)]
+        return (F.coalesce(c, F.lit(fill)) if fill is not None else c).alias(n)
+
+    keep = [F.col(f"`{c}`") for c in ids] + ([F.col(order_col)] if order_col else [])
+    return rows.select(*keep, *[cell(n) for n in names])
+
+
 def fill_zero(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Replace NULL and NaN by 0 in numeric columns (all numeric ones by
     default); text and date columns are left as they are."""
@@ -164,7 +199,7 @@ def transpose_with_header(
         F.when(F.count(F.lit(1)) > 1, F.raise_error(msg).cast("string"))
         .otherwise(F.first("value")).alias("value")
     )
-    wide = cells.groupBy("attribute").pivot("__code", names).agg(F.first("value"))
+    wide = spread(cells, ["attribute"], "__code", "value", names)
     wide = wide.withColumn("position", attr_pos[F.col("attribute")])
     return wide.select("position", "attribute", *[F.col(f"`{n}`") for n in names])
 
@@ -179,12 +214,12 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     """
     shared_dir(df.sparkSession)
     sorted_df = df.orderBy(*order).checkpoint(eager=True)
-    tagged = sorted_df.withColumn("__pid", F.spark_partition_id()).withColumn(
-        "__mid", F.monotonically_increasing_id()
+    tagged = sorted_df.withColumn("__wp_pid", F.spark_partition_id()).withColumn(
+        "__wp_mid", F.monotonically_increasing_id()
     )
-    sizes = tagged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"), F.min("__mid").alias("__first"))
-    w = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("__offset", F.coalesce(F.sum("__n").over(w), F.lit(0)))
-    numbered = tagged.join(F.broadcast(offsets.select("__pid", "__offset", "__first")), "__pid")
-    pos = (F.col("__offset") + (F.col("__mid") - F.col("__first")) + 1).cast("long")
+    sizes = tagged.groupBy("__wp_pid").agg(F.count(F.lit(1)).alias("__wp_n"), F.min("__wp_mid").alias("__wp_first"))
+    w = Window.orderBy("__wp_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("__wp_offset", F.coalesce(F.sum("__wp_n").over(w), F.lit(0)))
+    numbered = tagged.join(F.broadcast(offsets.select("__wp_pid", "__wp_offset", "__wp_first")), "__wp_pid")
+    pos = (F.col("__wp_offset") + (F.col("__wp_mid") - F.col("__wp_first")) + 1).cast("long")
     return numbered.select(pos.alias(name), *[F.col(f"`{c}`") for c in df.columns])

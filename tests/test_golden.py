@@ -36,11 +36,17 @@ def test_species_matrix_layout(spark):
     m = matrices.species_matrix(counts_df(spark), on_collision="raise")
     assert m.columns == ["site", "ym", "1001", "1002", "1999", "2001", "4001"]
     rows = [tuple(r) for r in m.collect()]
-    assert rows[0] == ("GR", "2018-Dec", 3.0, None, None, None, None)
+    assert ("GR", "2018-Dec", 3.0, None, None, None, None) in rows
     assert ("LM", "2019-Jan", 16.0, 4.0, None, None, None) in rows
-    assert [(r[0], r[1]) for r in rows] == [("GR", "2018-Dec"), ("GR", "2019-Jan"),
-                                            ("GR", "2019-Apr"), ("LM", "2019-Jan"),
-                                            ("LM", "2019-Apr")]
+    assert len(rows) == 5
+    text = matrices.exported_matrix(
+        species.species_density(counts_df(spark)).select("site", "col_date", "ym", "sp_code",
+                                                         "density"),
+        "sp_code", "density", "raise")
+    ordered = [(r.row_index, r.site, r.ym, r["1001"]) for r in text.orderBy("row_index").collect()]
+    assert ordered == [(1, "GR", "2018-Dec", "3.0"), (2, "GR", "2019-Jan", " "),
+                       (3, "GR", "2019-Apr", " "), (4, "LM", "2019-Jan", "16.0"),
+                       (5, "LM", "2019-Apr", "3.0")]
 
 
 def test_screened_levels(spark):
