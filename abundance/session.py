@@ -45,7 +45,15 @@ def new_output_dir(spark: SparkSession, label: str) -> str:
 MAX_BROADCAST_ROWS = 1_000_000
 
 
+_SMALL: dict[tuple[int, int], bool] = {}
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``F.broadcast(df)`` when ``df`` has at most ``max_rows`` rows."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    """``F.broadcast(df)`` when ``df`` has at most ``max_rows`` rows.
+
+    The row count runs once per distinct plan in a session and is remembered.
+    """
+    key = (df.semanticHash(), max_rows)
+    if key not in _SMALL:
+        _SMALL[key] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if _SMALL[key] else df
