@@ -275,6 +275,11 @@ def relative_abundance(spark: SparkSession, root: str) -> DataFrame:
     return _analysis.relative_abundance(_species.species_density(read_counts(spark, root)))
 
 
+def sample_diversity(spark: SparkSession, root: str) -> DataFrame:
+    """Richness, Shannon and Simpson diversity per sample (species protocol)."""
+    return _analysis.sample_diversity(_species.species_density(read_counts(spark, root)))
+
+
 def taxon_occurrence(spark: SparkSession, root: str) -> DataFrame:
     return _analysis.taxon_occurrence(_species.species_density(read_counts(spark, root)))
 
