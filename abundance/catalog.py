@@ -332,7 +332,7 @@ def legacy_sheet_landing(spark: SparkSession, root: str) -> DataFrame:
     """The legacy sheet typed, written in the count layout and read back."""
     out = os.path.join(new_output_dir(spark, "legacy_sheet_landing"), "typed")
     typed = _landing.land_legacy(_clean_names(read_legacy(spark, root)))
-    typed.write.mode("overwrite").parquet(out)
+    typed.write.parquet(out)
     return spark.read.schema(typed.schema).parquet(out)
 
 

@@ -66,19 +66,21 @@ def typed_counts(counts: DataFrame) -> DataFrame:
     )
 
 
-def land_counts(counts: DataFrame, out_dir: str) -> DataFrame:
+def land_counts(counts: DataFrame, out_dir: str, replace: bool = False) -> DataFrame:
     """Write the typed sheet and its quarantine; return the typed rows.
 
     ``out_dir/typed`` is partitioned by collection year (``col_year``), and
-    ``out_dir/quarantine`` holds the raw values of invalid rows.  A rerun
-    replaces both folders instead of appending to them.
+    ``out_dir/quarantine`` holds the raw values of invalid rows.  Landing is
+    never appended: a rerun into the same folder with ``replace=True``
+    replaces both folders, and without it an existing landing is an error.
     """
+    mode = "overwrite" if replace else "errorifexists"
     typed = typed_counts(counts)
-    typed.withColumn("col_year", F.year("col_date")).write.mode("overwrite").partitionBy(
+    typed.withColumn("col_year", F.year("col_date")).write.mode(mode).partitionBy(
         "col_year"
     ).parquet(f"{out_dir}/typed")
     raw_flagged = counts.select("*", typed_validity(counts).alias("valid"))
-    raw_flagged.where(~F.col("valid")).drop("valid").write.mode("overwrite").parquet(
+    raw_flagged.where(~F.col("valid")).drop("valid").write.mode(mode).parquet(
         f"{out_dir}/quarantine"
     )
     return typed

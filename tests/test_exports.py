@@ -46,3 +46,20 @@ def test_matrix_and_tags_csv(spark):
                    if f.endswith(".csv"))
     assert text.splitlines() == ["100,200,300,400", "Genus A,Genus B,Genus C,Genus D",
                                  "1,2,2,4", "Diatoms,Dinoflagellates,Dinoflagellates,Other"]
+
+
+def test_landing_replaces_and_never_appends(spark):
+    import pytest
+
+    from abundance.sources.landing import land_counts
+
+    out = os.path.join(_dir(), "landing")
+    counts = counts_df(spark)
+    land_counts(counts, out)
+    with pytest.raises(Exception):
+        land_counts(counts, out)
+    land_counts(counts, out, replace=True)
+    typed = spark.read.parquet(os.path.join(out, "typed"))
+    assert typed.count() == 12
+    assert "col_year" in typed.columns
+    assert spark.read.parquet(os.path.join(out, "quarantine")).count() == 0
