@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from abundance.functions import days_between, ieee_divide, year_month
+from abundance.functions import days_between, ieee_divide, strict_sum, year_month
 from abundance.operators.aggregates import sample_volume, taxon_counts
 from abundance.operators.joins import attach_sample_volume, attach_taxonomy, null_safe_join
 from abundance.plans.protocol import SCREENED, typed_rows
@@ -128,25 +128,25 @@ def sample_turnaround(counts: DataFrame) -> DataFrame:
 def level_consistency_check(counts: DataFrame, lookup: DataFrame) -> DataFrame:
     """Per screened sample, cells summed at species, genus and high level.
 
-    The three agree unless the lookup repeats a code (which multiplies rows at
-    the genus and high levels only).  Sums are strict: one NULL part makes the
-    level total NULL, and then ``consistent`` is false.  Every screened sample
-    appears at all three levels (unknown codes stay under a NULL code), so the
-    per-level totals line up with left joins on the sample.
+    Joining the lookup repeats a row once per lookup row of its code (once if
+    the code is unknown), at the genus and the high level alike; the species
+    level is not joined.  So per sample the species total is the sum of the
+    counts and both other totals are the sum of count x repeat factor, and any
+    level is missing exactly when some count of the sample is missing.  That
+    is one aggregation per sample, with the repeat factors (one per code of a
+    fixed-size lookup) broadcast.  ``consistent`` is true when the three
+    totals are equal and present.
     """
-    rows = screened_rows(counts)
-    totals = []
-    for level, name in (("species", "species_cells"), ("genus", "genus_cells"),
-                        ("high_level", "hi_lvl_cells")):
-        c = level_counts(rows, lookup, level)
-        totals.append(
-            c.groupBy("site", "col_date").agg(
-                F.when(F.count("counts_sample") == F.count(F.lit(1)),
-                       F.sum("counts_sample")).alias(name)
-            )
-        )
-    out = null_safe_join(totals[0], totals[1], ["site", "col_date"])
-    out = null_safe_join(out, totals[2], ["site", "col_date"])
-    s, g, h = F.col("species_cells"), F.col("genus_cells"), F.col("hi_lvl_cells")
-    consistent = F.coalesce((s == g) & (g == h), F.lit(False))
-    return out.select("site", "col_date", s, g, h, consistent.alias("consistent"))
+    rows = screened_rows(counts).select("site", "col_date", "sp_code", "total_n")
+    repeats = from_taxa_lookup(lookup).groupBy("sp_code").agg(F.count(F.lit(1)).alias("__times"))
+    joined = attach_taxonomy(rows, repeats, how="left")
+    times = F.coalesce(F.col("__times"), F.lit(1))
+    per_sample = joined.groupBy("site", "col_date").agg(
+        strict_sum("total_n").alias("species_cells"),
+        strict_sum(F.col("total_n") * times).alias("genus_cells"),
+    )
+    s, g = F.col("species_cells"), F.col("genus_cells")
+    return per_sample.select(
+        "site", "col_date", s, g, g.alias("hi_lvl_cells"),
+        F.coalesce(s == g, F.lit(False)).alias("consistent"),
+    )
