@@ -194,3 +194,20 @@ def test_month_collision(spark):
     m = matrices.species_matrix(c, on_collision="list")
     cell = [r["1001"] for r in m.collect() if r.site == "LM" and r.ym == "2019-Jan"]
     assert cell == [[16.0, 5.0]]
+
+
+def test_species_run_refuses_ambiguous_outputs(spark):
+    import tempfile
+
+    from abundance.plans import jobs
+
+    out = tempfile.mkdtemp(prefix="abundance-run-")
+    collide = ROWS + [("LM", ROWS[0][1].replace(day=29), 1.0, "1", "200x", 1001.0, 5.0, 0.0, 0.0)]
+    with pytest.raises(Exception, match="more than one value"):
+        jobs.species_density_job(counts_df(spark, collide), levels_df(spark), out + "/a")
+    with pytest.raises(Exception, match="more than once"):
+        jobs.species_density_job(counts_df(spark), levels_df(spark, LOOKUP + [LOOKUP[1]]),
+                                 out + "/b")
+    dens = jobs.species_density_job(counts_df(spark, collide), levels_df(spark), out + "/c",
+                                    on_collision="list")
+    assert dens.count() == 9
