@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,3 +58,33 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     if key not in _SMALL:
         _SMALL[key] = df.limit(max_rows + 1).count() <= max_rows
     return F.broadcast(df) if _SMALL[key] else df
+
+
+_SHIPPED: set[tuple[str, str]] = set()
+
+
+def ship_package(spark: SparkSession, package_dir: str) -> None:
+    """Make a Python package importable in the executors' Python workers.
+
+    Functions run by ``mapInPandas`` are pickled by reference to their module,
+    so the workers must be able to import it.  The package folder is zipped
+    once per session into the shared folder and added with ``addPyFile``;
+    Spark then distributes it to every executor.  Where the package is
+    installed on the executors already this is harmless.
+    """
+    package_dir = os.path.abspath(package_dir)
+    key = (spark.sparkContext.applicationId, package_dir)
+    if key in _SHIPPED:
+        return
+    name = os.path.basename(package_dir)
+    target = os.path.join(shared_dir(spark), "pyfiles", f"{name}-{uuid.uuid4().hex[:8]}.zip")
+    os.makedirs(os.path.dirname(target), exist_ok=True)
+    parent = os.path.dirname(package_dir)
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(folder, f)
+                    zf.write(full, os.path.relpath(full, parent))
+    spark.sparkContext.addPyFile(target)
+    _SHIPPED.add(key)
