@@ -18,10 +18,6 @@ NA_NAME = "NA"
 MAX_PIVOT_COLUMNS = 10_000
 
 
-class CellCollision(ValueError):
-    """Two values would land in one matrix cell."""
-
-
 def column_name(value) -> str:
     """Matrix column name of a taxon code; a missing code becomes ``NA``."""
     return NA_NAME if value is None else str(value)

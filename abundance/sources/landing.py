@@ -19,22 +19,6 @@ from abundance.functions import code_text, parse_decimal, whole_long
 # with its phantom leap day absorbed).
 SERIAL_EPOCH = _dt.date(1899, 12, 30)
 
-TYPED_COUNT_COLUMNS = [
-    "site",
-    "col_date",
-    "al",
-    "vol_ml",
-    "tot_mag",
-    "sp_code",
-    "total",
-    "al_notes",
-    "qaqc",
-    "id_date",
-    "set_date",
-    "ent_date",
-    "valid",
-]
-
 
 def _lossless(raw: Column, typed: Column) -> Column:
     """A present input converted without loss (a missing input is fine)."""
