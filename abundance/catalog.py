@@ -1,4 +1,4 @@
-"""Ready-to-run jobs over a folder of survey tables.
+"""Ready-to-run jobs over a folder of monitoring tables.
 
 Each function takes a ``SparkSession`` and the folder holding the Parquet
 tables (``cell_counts.parquet``, ``taxa_lookup.parquet``, ...), reads what it

@@ -1,4 +1,4 @@
-"""Declared schemas of the survey tables and their Parquet readers.
+"""Declared schemas of the monitoring tables and their Parquet readers.
 
 Every reader passes an explicit ``StructType`` so that no job depends on
 schema inference, and so that Catalyst can prune columns and push filters
@@ -107,7 +107,7 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one survey table from ``root`` with its declared schema."""
+    """Read one monitoring table from ``root`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 

@@ -1,4 +1,4 @@
-"""The small golden survey used by the unit tests (all values made up for the
+"""The small golden count sheet used by the unit tests (all values made up for the
 tests): twelve count rows at two stations and a five-code lookup."""
 
 from __future__ import annotations

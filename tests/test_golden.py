@@ -1,4 +1,4 @@
-"""Densities, matrices, summaries and tags of the golden survey, worked out by
+"""Densities, matrices, summaries and tags of the golden count sheet, worked out by
 hand from the density formula."""
 
 from __future__ import annotations
