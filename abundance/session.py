@@ -43,7 +43,7 @@ def new_output_dir(spark: SparkSession, label: str) -> str:
 # Lookups are joined to every count row.  They are broadcast only while a
 # row count shows they are small; otherwise the join is left to the planner
 # (shuffle join, or a runtime broadcast chosen by adaptive execution).
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_ROWS = 100_000
 
 
 _SMALL: dict[tuple[int, int], bool] = {}
