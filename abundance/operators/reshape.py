@@ -203,19 +203,29 @@ def transpose_with_header(
 def with_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """Number rows 1..n in ``order`` without gathering them in one task.
 
-    The rows are range-partitioned and sorted by Spark, the sorted result is
-    checkpointed so that partitions are stable, each partition is counted,
-    and a row's number is its partition's offset plus its place in the
-    partition.  Only one count per partition reaches the driver.
+    The rows are range-partitioned and sorted by Spark and the sorted result
+    is checkpointed, so partitions are stable.  One job counts each partition;
+    only those counts (one row per partition) reach the driver, which turns
+    them into offsets.  A row's number is then its partition's offset plus its
+    place in the partition: a projection over the checkpoint, with no join.
     """
     shared_dir(df.sparkSession)
     sorted_df = df.orderBy(*order).checkpoint(eager=True)
-    tagged = sorted_df.withColumn("__wp_pid", F.spark_partition_id()).withColumn(
-        "__wp_mid", F.monotonically_increasing_id()
+    tagged = sorted_df.select(
+        "*", F.spark_partition_id().alias("__wp_pid"),
+        F.monotonically_increasing_id().alias("__wp_mid"),
     )
-    sizes = tagged.groupBy("__wp_pid").agg(F.count(F.lit(1)).alias("__wp_n"), F.min("__wp_mid").alias("__wp_first"))
-    w = Window.orderBy("__wp_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("__wp_offset", F.coalesce(F.sum("__wp_n").over(w), F.lit(0)))
-    numbered = tagged.join(F.broadcast(offsets.select("__wp_pid", "__wp_offset", "__wp_first")), "__wp_pid")
-    pos = (F.col("__wp_offset") + (F.col("__wp_mid") - F.col("__wp_first")) + 1).cast("long")
-    return numbered.select(pos.alias(name), *[F.col(f"`{c}`") for c in df.columns])
+    sizes = sorted(
+        (r[0], r[1], r[2])
+        for r in tagged.groupBy("__wp_pid")
+        .agg(F.count(F.lit(1)), F.min("__wp_mid"))
+        .collect()
+    )
+    shift, seen = [], 0
+    for pid, n, first in sizes:
+        shift += [F.lit(pid), F.lit(seen - first + 1)]
+        seen += n
+    if not shift:
+        return sorted_df.select(F.lit(None).cast("long").alias(name), *sorted_df.columns)
+    pos = (F.col("__wp_mid") + F.create_map(*shift)[F.col("__wp_pid")]).cast("long")
+    return tagged.select(pos.alias(name), *[F.col(f"`{c}`") for c in df.columns])
