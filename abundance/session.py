@@ -68,22 +68,21 @@ def ship_package(spark: SparkSession, package_dir: str) -> None:
 
     Functions run by ``mapInPandas`` are pickled by reference to their module,
     so the workers must be able to import it.  The package folder is zipped
-    once per session into the shared folder and added with ``addPyFile``;
-    Spark then distributes it to every executor.  Where the package is
-    installed on the executors already this is harmless.
+    once per session on the driver's own disk and handed to ``addPyFile``,
+    which sends it to every executor.  Where the package is installed on the
+    executors already this is harmless.
     """
     package_dir = os.path.abspath(package_dir)
     key = (spark.sparkContext.applicationId, package_dir)
     if key in _SHIPPED:
         return
     name = os.path.basename(package_dir)
-    target = os.path.join(shared_dir(spark), "pyfiles", f"{name}-{uuid.uuid4().hex[:8]}.zip")
-    os.makedirs(os.path.dirname(target), exist_ok=True)
+    target = os.path.join(tempfile.mkdtemp(prefix="abundance-package-"), f"{name}.zip")
     parent = os.path.dirname(package_dir)
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(package_dir):
             for f in files:
-                if f.endswith(".py") or f.endswith(".sql"):
+                if f.endswith((".py", ".sql")):
                     full = os.path.join(folder, f)
                     zf.write(full, os.path.relpath(full, parent))
     spark.sparkContext.addPyFile(target)
