@@ -152,14 +152,13 @@ def certified_cutoffs(labelled: DataFrame, stratum: str, good: str,
             "step", "cutoff", "p_value", (F.col("bad_rejected") - F.col("good_rejected")).alias("gain"),
         ))).alias("steps"))  # as many as the ladder has
     )
-    strata = ladders.agg(F.count_distinct(F.coalesce(F.col("stratum").cast("string"), F.lit("")))
-                         .alias("n_strata"))
-    level = error / (F.col("n_strata") * len(RULES))
+    n_strata = labelled.select(stratum).distinct().count()
+    level = error / (max(1, n_strata) * len(RULES))
     failed = F.filter("steps", lambda s: s["p_value"] > level)
     passed = F.filter("steps", lambda s: F.coalesce(s["step"] < F.get(failed, F.lit(0))["step"], F.lit(True)))
     best = F.array_max(F.transform(passed, lambda s: F.struct(s["gain"].alias("gain"), (-s["step"]).alias("lenient"),
                                                               s["cutoff"].alias("cutoff"))))
-    chosen = ladders.crossJoin(F.broadcast(strata)).select("stratum", "rule", best["cutoff"].alias("cutoff"))
+    chosen = ladders.select("stratum", "rule", best["cutoff"].alias("cutoff"))
     return chosen.groupBy("stratum").agg(*[
         F.max(F.when(F.col("rule") == rule, F.col("cutoff"))).alias(f"_max_{rule}") for rule in RULES])
 
