@@ -35,7 +35,7 @@ NONE = np.int64(1) << 62
 LETTER, NUMBER, OTHER, BLANK = range(4)
 #: White space as the split pattern has it.
 WHITE_SPACE = [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
-CACHED_PIECES = 1_000_000
+CACHED_PIECES = 400_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
