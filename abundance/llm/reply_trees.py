@@ -61,9 +61,10 @@ def ancestor_links(messages: DataFrame) -> tuple[list[DataFrame], DataFrame]:
             break
         above = reach.select("tree", F.col("message").alias("up"), F.col("up").alias("next"),
                              F.col("total").alias("more"), F.col("length").alias("further"))
-        reach = stored(reach.join(above, ["tree", "up"], "left").select(
+        further = reach.where("up IS NOT NULL").join(above, ["tree", "up"], "left").select(
             "tree", "message", F.col("next").alias("up"), (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"),
-            (F.col("length") + F.coalesce("further", F.lit(0))).alias("length")), "replies")
+            (F.col("length") + F.coalesce("further", F.lit(0))).alias("length"))
+        reach = stored(reach.where("up IS NULL").unionByName(further), "replies")
     return links, reach.where("up IS NULL")
 
 
