@@ -155,7 +155,7 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Counts, a digest and the list of all spans of personal data in each document."""
     found = personal_data(read_table(spark, folder, "documents"), F.col("doc_id"), "text")
     base = F.filter("spans", lambda s: s["kind"].isin(*BASE_KINDS))
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}")
-              for k in BASE_KINDS]
+    kinds = F.col("spans.kind")
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in BASE_KINDS]
     return found.select(F.col("key").alias("doc_id"), *counts, F.sha2(_written(base), 256).alias("base_sha256"),
                         _written(F.col("spans")).alias("spans"))

@@ -1,9 +1,17 @@
+import hashlib
 import random
 import re
 
 from pyspark.sql import functions as F
 
-from abundance.llm.personal_data import BASE_KINDS, KINDS, find_spans, passes_luhn, personal_data
+from abundance.llm.personal_data import (
+    BASE_KINDS,
+    KINDS,
+    document_personal_data,
+    find_spans,
+    passes_luhn,
+    personal_data,
+)
 
 
 def by_patterns(text):
@@ -52,3 +60,11 @@ def test_rows(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("spans", F.lit(0))
     got = [(r["key"], [tuple(s) for s in r["spans"]]) for r in personal_data(docs, F.col("doc_id"), "text").collect()]
     assert got == [(1, []), (None, []), (2, [("email", 0, 5)]), (2, [("email", 0, 5)]), (3, [])]
+
+
+def test_written_spans(spark, tmp_path):
+    spark.createDataFrame([(1, "a@b.c 1.2.3.4"), (2, None)], "doc_id long, text string").write.parquet(
+        str(tmp_path / "documents.parquet"))
+    rows = {r["doc_id"]: r for r in document_personal_data(spark, str(tmp_path)).collect()}
+    assert rows[1]["spans"] == "email:0:5,ip:6:13" and (rows[1]["n_email"], rows[1]["n_card"]) == (1, 0)
+    assert rows[2]["spans"] == "" and rows[2]["base_sha256"] == hashlib.sha256(b"").hexdigest()
