@@ -40,9 +40,9 @@ def connected_groups(links: DataFrame) -> DataFrame:
 
 
 def shared_keys(entries: DataFrame) -> DataFrame:
-    """The distinct rows (``at``, ``node``) whose key ``at`` belongs to more than one node."""
-    met = entries.groupBy("at").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high")
-    return entries.join(met.select("at"), "at").select("at", "node").distinct()
+    """The distinct rows (``at``, ``node``) whose key ``at`` occurs more than once."""
+    met = entries.groupBy("at").count().where("count > 1").select("at")
+    return entries.join(met, "at", "left_semi").distinct()
 
 
 def groups_by_keys(members: DataFrame, rank: list[str], possible: Column,

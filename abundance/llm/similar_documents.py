@@ -183,18 +183,32 @@ def index_documents(docs: DataFrame, size: int, threshold: int, frequent: np.nda
 PARITY = [f"parity{i}" for i in range(PARITY_WORDS)]
 
 
-def full_sets(docs: DataFrame, size: int) -> DataFrame:
+def full_sets(docs: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
+    """``node`` and ``shingles`` of the documents (key, text) whose key is a ``node`` of ``nodes``.
+
+    A bitmap of fixed size drops most other documents before any text is moved.
+    """
+    bucket = F.pmod(F.xxhash64("key"), F.lit(BUCKETS)).cast("int").alias("bucket")
+    wanted = np.zeros(BUCKETS, bool)
+    wanted[nodes.select(F.col("node").alias("key")).select(bucket).distinct().toArrow().column(0).to_numpy()] = True
+    shared = docs.sparkSession.sparkContext.broadcast(np.packbits(wanted))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        flags = np.unpackbits(shared.value).astype(bool)
         for batch in batches:
+            batch = batch.filter(pa.array(flags[batch.column("bucket").to_numpy()]))
             at = 0
             for texts in _text_slices(batch.column("text")):
                 shingles, _, starts = shingle_sets(texts, size)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("node").slice(at, len(texts)),
+                    [batch.column("key").slice(at, len(texts)),
                      pa.ListArray.from_arrays(starts.astype(np.int32), _signed(shingles))], ["node", "shingles"])
                 at += len(texts)
 
-    return docs.mapInArrow(run, f"node {docs.schema['node'].dataType.simpleString()}, shingles array<long>")
+    kind = docs.schema["key"].dataType.simpleString()
+    found = docs.where("key IS NOT NULL").select("key", "text", bucket).mapInArrow(
+        run, f"node {kind}, shingles array<long>")
+    return found.join(nodes.select("node"), "node", "left_semi")
 
 
 def _may_be_similar(threshold: int) -> Column:
@@ -228,8 +242,7 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
     shared = stored(shared_keys(keys).withColumnRenamed("node", "same"), "keys")
     facts = stored(index.join(shared.select("same").distinct(), "same", "left_semi").groupBy("same").agg(
         *[F.first(c).alias(c) for c in ("n_rare", "n", *PARITY)]).join(nodes, "same"), "facts")
-    sets = stored(full_sets(texts.join(facts.select(F.col("node").alias("key")), "key", "left_semi").select(
-        F.col("key").alias("node"), "text"), size), "sets")
+    sets = stored(full_sets(texts, facts, size), "sets")
     groups = groups_by_keys(
         stored(shared.join(facts, "same").drop("same"), "members"), ["n_rare", "n", "node"],
         _may_be_similar(threshold), lambda pairs: _verified(pairs, sets, threshold))
