@@ -39,10 +39,10 @@ def row_identity(key: str, text: str) -> list[Column]:
     return [F.col(key).alias("_key"), F.xxhash64(F.col(text)).alias("_text")]
 
 
-def keep_rows(docs: DataFrame, kept: DataFrame, key: str, text: str) -> DataFrame:
-    """The rows of ``docs`` whose identity is in ``kept`` (``row_identity``)."""
+def keep_rows(docs: DataFrame, kept: DataFrame, key: str, text: str, how: str = "left_semi") -> DataFrame:
+    """The rows of ``docs`` whose identity (``row_identity``) is in ``kept``; with ``left_anti``, the others."""
     return docs.join(
         kept,
         docs[key].eqNullSafe(kept["_key"]) & (F.xxhash64(docs[text]) == kept["_text"]),
-        "left_semi",
+        how,
     )
