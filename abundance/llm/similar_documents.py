@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from abundance.llm.groups import groups_by_keys, shared_keys
-from abundance.llm.tables import read_table, ship, stored
+from abundance.llm.tables import keep_rows, read_table, ship, stored
 from abundance.llm.words import mix, slices, windows, word_hashes
 
 HASH_BITS = 50
@@ -148,7 +148,7 @@ def _signed(values: np.ndarray) -> np.ndarray:
 
 
 def index_documents(docs: DataFrame, size: int, threshold: int, frequent: np.ndarray) -> DataFrame:
-    """For each row of ``docs`` (key, text): ``n``, ``same`` (equal for equal sets), ``n_rare``, ``parity`` and ``keys``."""
+    """For each row of ``docs`` (key, text_id, text): ``n``, ``same`` (equal for equal sets), ``n_rare``, ``parity`` and ``keys``."""
     shared = docs.sparkSession.sparkContext.broadcast(np.packbits(frequent))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,16 +168,17 @@ def index_documents(docs: DataFrame, size: int, threshold: int, frequent: np.nda
                 parity = np.packbits(parity).view(np.int64).reshape(len(texts), PARITY_WORDS)
                 keys = [prefix_keys(shingles[a:b], r, threshold) for a, b, r in zip(starts, starts[1:], rare)]
                 yield pa.RecordBatch.from_arrays([
-                    batch.column("key").slice(at, len(texts)), pa.array(n, pa.int64()), pa.array(_signed(same)),
+                    *(batch.column(c).slice(at, len(texts)) for c in ("key", "text_id")),
+                    pa.array(n, pa.int64()), pa.array(_signed(same)),
                     pa.array(rare, pa.int64()), *(pa.array(parity[:, i]) for i in range(PARITY_WORDS)),
                     pa.ListArray.from_arrays(np.r_[0, np.cumsum([len(k) for k in keys])].astype(np.int32),
                                              _signed(np.concatenate(keys))),
-                ], ["key", "n", "same", "n_rare", *PARITY, "keys"])
+                ], ["key", "text_id", "n", "same", "n_rare", *PARITY, "keys"])
                 at += len(texts)
 
     kind = docs.schema["key"].dataType.simpleString()
     columns = ", ".join(f"{p} long" for p in PARITY)
-    return docs.mapInArrow(run, f"key {kind}, n long, same long, n_rare long, {columns}, keys array<long>")
+    return docs.mapInArrow(run, f"key {kind}, text_id long, n long, same long, n_rare long, {columns}, keys array<long>")
 
 
 PARITY = [f"parity{i}" for i in range(PARITY_WORDS)]
@@ -232,9 +233,10 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
     """``key``, ``n`` (set size) and ``group`` (smallest key reachable by links) for each row.
 
     Rows without a key take part under the key of an equal text, if there is one.
+    ``text_id`` is a hash of the text, and ``same`` one of its set.
     """
     ship(docs.sparkSession)
-    texts = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
+    texts = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("text_id"), F.col(text).cast("string").alias("text"))
     index = stored(index_documents(texts, size, threshold, frequent_buckets(texts, size)), "shingles")
     nodes = stored(index.where("n > 0").groupBy("same").agg(F.min("key").alias("node")), "nodes")
 
@@ -248,8 +250,23 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
         _may_be_similar(threshold), lambda pairs: _verified(pairs, sets, threshold))
 
     named = nodes.join(groups, "node", "left").select("same", F.coalesce("group", "node").alias("group"))
-    return index.select("key", "n", "same").join(named, "same", "left").select(
-        "key", "n", F.when(F.col("n") > 0, F.col("group")).otherwise(F.col("key")).alias("group"))
+    return index.select("key", "text_id", "n", "same").join(named, "same", "left").select(
+        "key", "text_id", "n", "same", F.when(F.col("n") > 0, F.col("group")).otherwise(F.col("key")).alias("group"))
+
+
+def one_of_each_group(docs: DataFrame) -> DataFrame:
+    """The first document of each group, by key; of exactly repeated rows one stays.
+
+    Documents without words have no group and stay.
+    """
+    grouped = similar_groups(docs).withColumn("group", F.when(F.col("n") > 0, F.col("group")))
+    chosen = grouped.where("n > 0").groupBy("group", F.when(F.col("group").isNull(), F.col("same")).alias("same")).agg(
+        F.min(F.struct(F.col("key").isNull().alias("last"), "key", "text_id")).alias("first"), F.count("*").alias("rows")).select(
+        "first.key", "first.text_id", "rows")
+    wordless = grouped.where("n = 0").groupBy("key", "text_id").agg(F.count("*").alias("rows"))
+    kept = stored(chosen.union(wordless).withColumnsRenamed({"key": "_key", "text_id": "_text"}), "representatives")
+    alone, others = (keep_rows(docs, kept.where(c), "doc_id", "text") for c in ("rows = 1", "rows > 1"))
+    return alone.union(others.dropDuplicates(["doc_id", "text"]))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
