@@ -29,9 +29,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from abundance.llm.groups import groups_by_keys, shared_keys
-from abundance.llm.tables import keep_rows, read_table, ship, stored
+from abundance.llm.tables import read_table, ship, stored
 from abundance.llm.words import mix, slices, windows, word_hashes
 
 HASH_BITS = 50
@@ -148,7 +149,8 @@ def _signed(values: np.ndarray) -> np.ndarray:
 
 
 def index_documents(docs: DataFrame, size: int, threshold: int, frequent: np.ndarray) -> DataFrame:
-    """For each row of ``docs`` (key, text_id, text): ``n``, ``same`` (equal for equal sets), ``n_rare``, ``parity`` and ``keys``."""
+    """``n``, ``same`` (equal for equal sets), ``n_rare``, ``parity`` and ``keys`` beside all columns of ``docs`` but ``text``."""
+    others = docs.drop("text").schema
     shared = docs.sparkSession.sparkContext.broadcast(np.packbits(frequent))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,17 +170,16 @@ def index_documents(docs: DataFrame, size: int, threshold: int, frequent: np.nda
                 parity = np.packbits(parity).view(np.int64).reshape(len(texts), PARITY_WORDS)
                 keys = [prefix_keys(shingles[a:b], r, threshold) for a, b, r in zip(starts, starts[1:], rare)]
                 yield pa.RecordBatch.from_arrays([
-                    *(batch.column(c).slice(at, len(texts)) for c in ("key", "text_id")),
+                    *(batch.column(c).slice(at, len(texts)) for c in others.names),
                     pa.array(n, pa.int64()), pa.array(_signed(same)),
                     pa.array(rare, pa.int64()), *(pa.array(parity[:, i]) for i in range(PARITY_WORDS)),
                     pa.ListArray.from_arrays(np.r_[0, np.cumsum([len(k) for k in keys])].astype(np.int32),
                                              _signed(np.concatenate(keys))),
-                ], ["key", "text_id", "n", "same", "n_rare", *PARITY, "keys"])
+                ], [*others.names, "n", "same", "n_rare", *PARITY, "keys"])
                 at += len(texts)
 
-    kind = docs.schema["key"].dataType.simpleString()
-    columns = ", ".join(f"{p} long" for p in PARITY)
-    return docs.mapInArrow(run, f"key {kind}, text_id long, n long, same long, n_rare long, {columns}, keys array<long>")
+    made = ", ".join(["n long", "same long", "n_rare long", *(f"{p} long" for p in PARITY), "keys array<long>"])
+    return docs.mapInArrow(run, StructType([*others, *StructType.fromDDL(made)]))
 
 
 PARITY = [f"parity{i}" for i in range(PARITY_WORDS)]
@@ -220,8 +221,10 @@ def _may_be_similar(threshold: int) -> Column:
     return sizes & (differ * (100 + threshold) <= (F.col("a.n") + F.col("b.n")) * (100 - threshold))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
-    """The pairs (a, b) that are similar."""
+def _verified(pairs: DataFrame, docs: DataFrame, size: int, threshold: int) -> DataFrame:
+    """The pairs (a, b) of keys of ``docs`` that are similar."""
+    pairs = stored(pairs, "pairs")
+    sets = full_sets(docs, pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct(), size)
     both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b"))
     common = F.size(F.array_intersect("x", "y"))
@@ -229,43 +232,44 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
 
 
 def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 4,
-                   threshold: int = 85) -> DataFrame:
+                   threshold: int = 85, carried: Column | None = None) -> DataFrame:
     """``key``, ``n`` (set size) and ``group`` (smallest key reachable by links) for each row.
 
     Rows without a key take part under the key of an equal text, if there is one.
-    ``text_id`` is a hash of the text, and ``same`` one of its set.
+    Rows with the same key are in the same group.  ``carried`` is kept beside the key.
     """
     ship(docs.sparkSession)
-    texts = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("text_id"), F.col(text).cast("string").alias("text"))
-    index = stored(index_documents(texts, size, threshold, frequent_buckets(texts, size)), "shingles")
+    texts = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
+    facts = ("n_rare", "n", *PARITY)
+    named = texts if carried is None else docs.select(
+        F.col(key).alias("key"), carried.alias("carried"), F.col(text).cast("string").alias("text"))
+    index = stored(index_documents(named, size, threshold, frequent_buckets(texts, size)), "shingles")
     nodes = stored(index.where("n > 0").groupBy("same").agg(F.min("key").alias("node")), "nodes")
 
     keys = index.where("n > 0").select(F.col("same").alias("node"), F.explode("keys").alias("at"))
     shared = stored(shared_keys(keys).withColumnRenamed("node", "same"), "keys")
-    facts = stored(index.join(shared.select("same").distinct(), "same", "left_semi").groupBy("same").agg(
-        *[F.first(c).alias(c) for c in ("n_rare", "n", *PARITY)]).join(nodes, "same"), "facts")
-    sets = stored(full_sets(texts, facts, size), "sets")
+    described = index.join(shared.select("same").distinct(), "same", "left_semi").groupBy("same").agg(
+        *[F.first(c).alias(c) for c in facts]).join(nodes, "same")
     groups = groups_by_keys(
-        stored(shared.join(facts, "same").drop("same"), "members"), ["n_rare", "n", "node"],
-        _may_be_similar(threshold), lambda pairs: _verified(pairs, sets, threshold))
+        stored(shared.join(described, "same").drop("same"), "members"), ["n_rare", "n", "node"],
+        _may_be_similar(threshold), lambda pairs: _verified(pairs, texts, size, threshold))
 
-    named = nodes.join(groups, "node", "left").select("same", F.coalesce("group", "node").alias("group"))
-    return index.select("key", "text_id", "n", "same").join(named, "same", "left").select(
-        "key", "text_id", "n", "same", F.when(F.col("n") > 0, F.col("group")).otherwise(F.col("key")).alias("group"))
+    grouped = nodes.join(groups, "node", "left").select("same", F.coalesce("group", "node").alias("group"))
+    return index.drop(*facts[:1], *PARITY, "keys").join(grouped, "same", "left").withColumn(
+        "group", F.when(F.col("n") > 0, F.col("group")).otherwise(F.col("key"))).drop("same")
 
 
-def one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The first document of each group, by key; of exactly repeated rows one stays.
+def one_of_each_group(docs: DataFrame, size: int = 5, threshold: int = 80) -> DataFrame:
+    """The first document of each group, by ``doc_id``; those without words are alone.
 
-    Documents without words have no group and stay.
+    Of exactly repeated rows one stays.  Different texts under one ``doc_id`` are different documents.
     """
-    grouped = similar_groups(docs).withColumn("group", F.when(F.col("n") > 0, F.col("group")))
-    chosen = grouped.where("n > 0").groupBy("group", F.when(F.col("group").isNull(), F.col("same")).alias("same")).agg(
-        F.min(F.struct(F.col("key").isNull().alias("last"), "key", "text_id")).alias("first"), F.count("*").alias("rows")).select(
-        "first.key", "first.text_id", "rows")
-    wordless = grouped.where("n = 0").groupBy("key", "text_id").agg(F.count("*").alias("rows"))
-    kept = stored(chosen.union(wordless).withColumnsRenamed({"key": "_key", "text_id": "_text"}), "representatives")
-    alone, others = (keep_rows(docs, kept.where(c), "doc_id", "text") for c in ("rows = 1", "rows > 1"))
+    row = F.xxhash64("doc_id", "text")
+    grouped = similar_groups(docs.select("doc_id", "text", row.alias("row")), "row", "text", size, threshold, F.col("doc_id"))
+    kept = stored(grouped.groupBy("group").agg(
+        F.min(F.struct(F.col("carried").isNull().alias("last"), "carried", "key")).alias("first"),
+        F.count("*").alias("rows")).select(F.col("first.key").alias("_row"), "rows"), "representatives")
+    alone, others = (docs.join(kept.where(c), row == F.col("_row"), "left_semi") for c in ("rows = 1", "rows > 1"))
     return alone.union(others.dropDuplicates(["doc_id", "text"]))
 
 
