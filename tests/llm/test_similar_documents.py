@@ -29,7 +29,7 @@ def copies(rng):
     common = rng.choices(vocabulary, k=40)
     rows = []
     while len(rows) < 150:
-        words = rng.choices(vocabulary, k=rng.choice([1, 3, 5, 20, 80, 300]))
+        words = rng.choices(vocabulary, k=rng.choice([1, 3, 5, 20, 80, 300, 1500]))
         if rng.random() < 0.3:
             words = common + words
         for _ in range(rng.choice([1, 1, 2, 6])):
