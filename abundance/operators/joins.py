@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from abundance.session import broadcast_if_small
 
 
 def null_safe_join(
@@ -59,11 +58,9 @@ def attach_taxonomy(
 
     Each matching lookup row repeats the count row (a repeated code multiplies
     rows, as in the source sheets); with ``how='left'`` an unmatched row is
-    kept once with NULL attributes, with ``how='inner'`` it is dropped.  The
-    lookup is a fixed-size dimension and is broadcast once a row count proves
-    it small.
+    kept once with NULL attributes, with ``how='inner'`` it is dropped.  Spark
+    broadcasts the lookup where its size in bytes allows.
     """
     lk = lookup.withColumnRenamed(lookup_code, "__lookup_code")
-    lk = broadcast_if_small(lk)
     joined = rows.join(lk, rows[code] == lk["__lookup_code"], how)
     return joined.drop("__lookup_code")

@@ -13,10 +13,6 @@ from abundance.session import shared_dir
 
 NA_NAME = "NA"
 
-# Spark caps the number of pivot columns it will discover; a matrix wider
-# than this is not a useful export and the caller should stay long.
-MAX_PIVOT_COLUMNS = 10_000
-
 
 def column_name(value) -> str:
     """Matrix column name of a taxon code; a missing code becomes ``NA``."""
@@ -24,16 +20,17 @@ def column_name(value) -> str:
 
 
 def pivot_values(long: DataFrame, names_from: str, order_by: Sequence[Column] | None = None,
-                 max_columns: int = MAX_PIVOT_COLUMNS) -> list:
+                 max_columns: int | None = None) -> list:
     """The distinct values of ``names_from`` in column order.
 
     By default codes are ordered as text with the missing code last.  Only
-    the code list reaches the driver, never fact rows.
+    the code list reaches the driver, never fact rows.  More than
+    ``max_columns`` values are an error, if that is given.
     """
     distinct = long.select(names_from).distinct()
     order = order_by or [F.col(names_from).asc_nulls_last()]
-    rows = distinct.orderBy(*order).limit(max_columns + 1).collect()
-    if len(rows) > max_columns:
+    rows = distinct.orderBy(*order).collect()
+    if max_columns is not None and len(rows) > max_columns:
         raise ValueError(f"more than {max_columns} distinct {names_from} values; stay long")
     return [r[0] for r in rows]
 

@@ -1,5 +1,5 @@
 """Session-level helpers: the shared folder for written tables and checkpoints,
-and a guarded broadcast for lookup tables."""
+and the package for Python workers."""
 
 from __future__ import annotations
 
@@ -8,8 +8,7 @@ import tempfile
 import uuid
 import zipfile
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -40,26 +39,6 @@ def new_output_dir(spark: SparkSession, label: str) -> str:
     return os.path.join(shared_dir(spark), "runs", f"{label}-{uuid.uuid4().hex[:12]}")
 
 
-# Lookups are joined to every count row.  They are broadcast only while a
-# row count shows they are small; otherwise the join is left to the planner
-# (shuffle join, or a runtime broadcast chosen by adaptive execution).
-MAX_BROADCAST_ROWS = 100_000
-
-
-_SMALL: dict[tuple[int, int], bool] = {}
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``F.broadcast(df)`` when ``df`` has at most ``max_rows`` rows.
-
-    The row count runs once per distinct plan in a session and is remembered.
-    """
-    key = (df.semanticHash(), max_rows)
-    if key not in _SMALL:
-        _SMALL[key] = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if _SMALL[key] else df
-
-
 _SHIPPED: set[tuple[str, str]] = set()
 
 

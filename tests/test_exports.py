@@ -63,3 +63,15 @@ def test_landing_replaces_and_never_appends(spark):
     assert typed.count() == 12
     assert "col_year" in typed.columns
     assert spark.read.parquet(os.path.join(out, "quarantine")).count() == 0
+
+
+def test_outer_blanks_survive(spark):
+    long = spark.createDataFrame([(" GR ", "a"), ("BP\t", None)], "site string, note string")
+    path = os.path.join(_dir(), "long")
+    export_long_csv(long, path, [F.col("site")])
+    back = spark.read.csv(path, header=True, nullValue="NA")
+    assert {(r.site, r.note) for r in back.collect()} == {(" GR ", "a"), ("BP\t", None)}
+    tags = spark.createDataFrame([(1, "name", " x ")], "position int, attribute string, `12` string")
+    path = os.path.join(_dir(), "tags")
+    export_tags_csv(tags, path)
+    assert spark.read.csv(path, header=True).first()[0] == " x "

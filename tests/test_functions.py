@@ -78,3 +78,8 @@ def test_no_python_udfs_in_density_plan(spark, sf0001):
     plan = catalog.species_density(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert F is not None
+
+
+def test_clean_names_are_unique(spark):
+    headers = spark.createDataFrame([(1, 2, 3, 4)], ["a 2", "a", "A", "a_2"])
+    assert clean_names(headers).columns == ["a_2", "a", "a_3", "a_2_2"]
