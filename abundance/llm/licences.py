@@ -27,11 +27,14 @@ MIN_SIMILARITY = 0.85
 COPYRIGHT_LINE = r"(?im)^[^\w\n]*(copyright\b.*(\d{4}|©|\(c\))|©|\(c\)).*$"
 
 
-def normal_passages(text: Column) -> Column:
-    """The distinct lines and paragraphs of a text, and all of it, in normal form."""
-    plain = F.lower(F.regexp_replace(F.regexp_replace(text, COPYRIGHT_LINE, ""), r"[^\p{L}\p{N}\n]+", " "))
-    passages = F.concat(F.split(plain, "\n"), F.split(plain, r"\n *\n"), F.array(plain))
-    return F.array_distinct(F.transform(passages, lambda p: F.trim(F.regexp_replace(p, r"[\n ]+", " "))))
+def normal_passages(docs: DataFrame, text: str) -> DataFrame:
+    """The other columns of ``docs`` with each distinct ``passage`` (line, paragraph, whole text) in normal form."""
+    plain = F.lower(F.regexp_replace(F.regexp_replace(F.col(text), COPYRIGHT_LINE, ""), r"[^\p{L}\p{N}\n]+", " "))
+    plains = docs.select(*[c for c in docs.columns if c != text], plain.alias("_plain"))
+    flat = F.transform(F.concat(F.split("_plain", r"\n *\n"), F.array("_plain")),
+                       lambda p: F.regexp_replace(p, r" *\n[\n ]*", " "))
+    passages = F.array_distinct(F.transform(F.concat(F.split("_plain", "\n"), flat), lambda p: F.trim(p)))
+    return plains.select("*", F.explode(passages).alias("passage")).drop("_plain")
 
 
 def n_bigrams(passage: Column) -> Column:
@@ -58,16 +61,17 @@ def find_licences(docs: DataFrame, templates: list[tuple[str, str]], key: str =
     """
     spark = docs.sparkSession
     share = min_similarity / (2 - min_similarity)  # the smaller side has at least this share of the larger one's bigrams
-    body = F.array_max(F.transform(normal_passages(F.col("text")), lambda p: F.struct(F.length(p), p.alias("p"))))["p"]
-    known = spark.createDataFrame(templates, "licence string, text string").select(
-        "licence", bigrams(body).alias("hashes")).where("size(hashes) > 0").distinct().collect()
+    whole = normal_passages(spark.createDataFrame(templates, "licence string, text string").withColumn(
+        "id", F.monotonically_increasing_id()), "text").groupBy("id", "licence").agg(
+        F.max_by("passage", F.length("passage")).alias("passage"))
+    known = whole.select("licence", bigrams(F.col("passage")).alias("hashes")).where("size(hashes) > 0").distinct().collect()
     vocabulary = sorted({h for row in known for h in row.hashes})
     sizes = [len(row.hashes) for row in known] or [0]
     by_size = spark.createDataFrame(known, "licence string, hashes array<long>").select(
         "licence", numbered(F.col("hashes")).alias("template"),
         F.explode(F.sequence(F.ceil(F.size("hashes") * share - 1e-9), F.floor(F.size("hashes") / share + 1e-9))).alias("n"))
 
-    passages = docs.select(*row_identity(key, text), F.explode(normal_passages(F.col(text))).alias("passage")).select(
+    passages = normal_passages(docs.select(*row_identity(key, text), F.col(text).alias("text")), "text").select(
         "_key", "_text", "passage", n_bigrams(F.col("passage")).cast("long").alias("n")).where(
         (F.col("n") > 0) & F.col("n").between(min(sizes) * share - 1e-9, max(sizes) / share + 1e-9))
     familiar = F.size(F.filter(bigrams(F.col("passage")), lambda h: h.isin(vocabulary)))
