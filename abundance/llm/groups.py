@@ -40,9 +40,16 @@ def connected_groups(links: DataFrame) -> DataFrame:
 
 
 def shared_keys(entries: DataFrame) -> DataFrame:
-    """The distinct rows (``at``, ``node``) whose key ``at`` occurs more than once."""
-    met = entries.groupBy("at").count().where("count > 1").select("at")
-    return entries.join(met, "at", "left_semi").distinct()
+    """The distinct rows (``at``, ``node``) of keys that bring different nodes together.
+
+    Of keys at which the same nodes meet, one stays: the others would only compare
+    the same pairs again.
+    """
+    met = entries.groupBy("at").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high")
+    shared = stored(entries.join(met.select("at"), "at", "left_semi").distinct(), "keys")
+    meetings = shared.groupBy("at").agg(F.count("*").alias("nodes"), F.bit_xor(F.xxhash64("node")).alias("which"))
+    first = meetings.groupBy("nodes", "which").agg(F.min("at").alias("at"))
+    return shared.join(first.select("at"), "at", "left_semi")
 
 
 def groups_by_keys(members: DataFrame, rank: list[str], possible: Column,
