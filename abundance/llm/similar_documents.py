@@ -11,10 +11,13 @@ Two documents are linked when the Jaccard similarity of their shingle sets is
    are dealt into classes, and all pairs within a class are the keys: the prefix
    is extended until some class must share two.  So common passages don't bring
    together documents that have nothing else in common.
-3. Documents with equal sets are one node.  Nodes that share a key are compared
+3. Long documents share many passages.  All their shingles are dealt into more
+   classes than similar documents can differ in, and a key combines all shingles
+   of a class, so that nearly only similar documents meet.
+4. Documents with equal sets are one node.  Nodes that share a key are compared
    (``groups_by_keys``).  A bitmap of parities bounds the difference of two sets
    from below, which drops nearly all pairs that aren't similar before their
-   sets are fetched.  For long texts, a histogram of their shingles does so.
+   sets are fetched.
 
 Null texts and texts without words have an empty set and no links.  Texts
 shorter than a shingle count as one.  A group is named by its smallest key.
@@ -40,9 +43,8 @@ MAX_TEXTS = 1 << (64 - HASH_BITS - 1)
 BUCKETS = 1 << 22
 PARITY_WORDS = 8
 CHANCE = 1e-5
-#: Sets from this size on have a histogram, as their parities say little.
+#: Sets from this size on have keys of whole classes, as their parities say little.
 LONG_SET = 1000
-HISTOGRAM = 1024
 #: Sets below this size have no classes: frequent shingles are keys themselves.
 SMALLEST_CLASSED = 16
 
@@ -118,9 +120,46 @@ def class_counts(n: int, threshold: int) -> set[int]:
             for m in (n, n * 100 // threshold)}
 
 
-def prefix_keys(shingles: np.ndarray, n_rare: int, threshold: int) -> np.ndarray:
+def whole_class_counts(n: int, threshold: int) -> set[int]:
+    """Numbers of classes to use for a long set of ``n`` shingles, none below ``LONG_SET``.
+
+    The smaller of two similar sets decides, so a set near a boundary takes both
+    sides' number.  It exceeds the shingles in which the sets can differ by a fifth
+    at least, since some classes are empty.
+    """
+    ratio = max(1.4, 100 / threshold)
+    bands = {math.floor(math.log(m / LONG_SET, ratio)) for m in (n, -(-threshold * n // 100)) if m >= LONG_SET}
+    return {math.ceil(1.2 * LONG_SET * ratio ** (band + 1) * (100 - threshold) / threshold) + 1 for band in bands}
+
+
+def class_keys(shingles: np.ndarray, classes: int, threshold: int) -> np.ndarray:
+    """A key for each class that has shingles, made of all of them.
+
+    Every shingle in which two similar sets differ spoils one class.  Should a set
+    have too few classes left, it gets a key that all such sets share.
+    """
+    of = (shingles >> np.uint64(22)) % np.uint64(classes)
+    order = np.argsort(of, kind="stable")
+    of = of[order]
+    first = np.flatnonzero(np.r_[True, of[1:] != of[:-1]])
+    sums = np.add.reduceat(mix(shingles[order] + np.uint64(1)), first)
+    if len(first) * threshold <= len(shingles) * (100 - threshold):
+        sums, first = np.r_[sums, np.uint64(0)], np.r_[first, 0]
+    return mix(sums + np.uint64(classes)) >> np.uint64(64 - HASH_BITS) | np.uint64(1 << HASH_BITS)
+
+
+def index_keys(shingles: np.ndarray, n_rare: int, threshold: int) -> np.ndarray:
     """Index keys of one set; two sets that are similar enough have one in common."""
     n = len(shingles)
+    keys = [class_keys(shingles, classes, threshold) for classes in whole_class_counts(n, threshold)]
+    if threshold * n <= 100 * (LONG_SET - 1):
+        keys.append(prefix_keys(shingles, n_rare, threshold))
+    return np.concatenate(keys)
+
+
+def prefix_keys(shingles: np.ndarray, n_rare: int, threshold: int) -> np.ndarray:
+    """Keys of a set's rare shingles and of pairs of its frequent ones."""
+    n = len(shingles)
     needed = n + (-threshold * n) // 100 + 1  # one more than may be missing from a similar set
     if n_rare >= needed:
         return shingles[:needed]
@@ -152,7 +191,7 @@ def _signed(values: np.ndarray) -> np.ndarray:
 
 
 def index_documents(docs: DataFrame, size: int, threshold: int, frequent: np.ndarray) -> DataFrame:
-    """``n``, ``same`` (equal for equal sets), ``n_rare``, ``parity``, ``histogram`` and ``keys`` beside all columns of ``docs`` but ``text``."""
+    """``n``, ``same`` (equal for equal sets), ``n_rare``, ``parity`` and ``keys`` beside all columns of ``docs`` but ``text``."""
     others = docs.drop("text").schema
     shared = docs.sparkSession.sparkContext.broadcast(np.packbits(frequent))
 
@@ -171,21 +210,17 @@ def index_documents(docs: DataFrame, size: int, threshold: int, frequent: np.nda
                 parity = np.bincount(row * bits + (shingles & np.uint64(bits - 1)).astype(np.int64),
                                      minlength=len(texts) * bits).astype(np.uint8) & 1
                 parity = np.packbits(parity).view(np.int64).reshape(len(texts), PARITY_WORDS)
-                histograms = [
-                    np.minimum(np.bincount((shingles[a:b] >> np.uint64(30)) % np.uint64(HISTOGRAM), minlength=HISTOGRAM), 127)
-                    .astype(np.int8) if b - a >= LONG_SET else None for a, b in zip(starts, starts[1:])]
-                keys = [prefix_keys(shingles[a:b], r, threshold) for a, b, r in zip(starts, starts[1:], rare)]
+                keys = [index_keys(shingles[a:b], r, threshold) for a, b, r in zip(starts, starts[1:], rare)]
                 yield pa.RecordBatch.from_arrays([
                     *(batch.column(c).slice(at, len(texts)) for c in others.names),
                     pa.array(n, pa.int64()), pa.array(_signed(same)),
                     pa.array(rare, pa.int64()), *(pa.array(parity[:, i]) for i in range(PARITY_WORDS)),
-                    pa.array(histograms, pa.list_(pa.int8())),
                     pa.ListArray.from_arrays(np.r_[0, np.cumsum([len(k) for k in keys])].astype(np.int32),
                                              _signed(np.concatenate(keys))),
-                ], [*others.names, "n", "same", "n_rare", *PARITY, "histogram", "keys"])
+                ], [*others.names, "n", "same", "n_rare", *PARITY, "keys"])
                 at += len(texts)
 
-    made = ", ".join(["n long", "same long", "n_rare long", *(f"{p} long" for p in PARITY), "histogram array<tinyint>", "keys array<long>"])
+    made = ", ".join(["n long", "same long", "n_rare long", *(f"{p} long" for p in PARITY), "keys array<long>"])
     return docs.mapInArrow(run, StructType([*others, *StructType.fromDDL(made)]))
 
 
@@ -228,18 +263,9 @@ def _may_be_similar(threshold: int) -> Column:
     return sizes & (differ * (100 + threshold) <= (F.col("a.n") + F.col("b.n")) * (100 - threshold))
 
 
-def _near_histograms(pairs: DataFrame, histograms: DataFrame, threshold: int) -> DataFrame:
-    """The pairs whose ``histograms`` (node, n, histogram) allow the similarity, or that lack one."""
-    x, y = (histograms.select(F.col("node").alias(node), F.col("n").alias(f"n_{node}"), F.col("histogram").alias(f"h_{node}"))
-            for node in ("a", "b"))
-    differ = F.aggregate(F.zip_with("h_a", "h_b", lambda i, j: F.abs(i.cast("int") - j)), F.lit(0), lambda s, d: s + d)
-    near = differ * (100 + threshold) <= (F.col("n_a") + F.col("n_b")) * (100 - threshold)
-    return pairs.join(x, "a", "left").join(y, "b", "left").where(F.coalesce(near, F.lit(True))).select("a", "b").distinct()
-
-
-def _verified(pairs: DataFrame, histograms: DataFrame, docs: DataFrame, size: int, threshold: int) -> DataFrame:
+def _verified(pairs: DataFrame, docs: DataFrame, size: int, threshold: int) -> DataFrame:
     """The pairs (a, b) of keys of ``docs`` that are similar."""
-    pairs = stored(_near_histograms(pairs, histograms, threshold), "pairs")
+    pairs = stored(pairs, "pairs")
     sets = full_sets(docs, pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct(), size)
     both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b"))
@@ -266,14 +292,12 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
     shared = stored(shared_keys(keys).withColumnRenamed("node", "same"), "keys")
     described = index.join(shared.select("same").distinct(), "same", "left_semi").groupBy("same").agg(
         *[F.first(c).alias(c) for c in facts]).join(nodes, "same")
-    histograms = stored(index.where("histogram IS NOT NULL").join(nodes, "same").where("key = node").select(
-        "node", "n", "histogram").distinct(), "histograms")
     groups = groups_by_keys(
         stored(shared.join(described, "same").drop("same"), "members"), ["n_rare", "n", "node"],
-        _may_be_similar(threshold), lambda pairs: _verified(pairs, histograms, texts, size, threshold))
+        _may_be_similar(threshold), lambda pairs: _verified(pairs, texts, size, threshold))
 
     grouped = nodes.join(groups, "node", "left").select("same", F.coalesce("group", "node").alias("group"))
-    return index.drop(*facts[:1], *PARITY, "histogram", "keys").join(grouped, "same", "left").withColumn(
+    return index.drop(*facts[:1], *PARITY, "keys").join(grouped, "same", "left").withColumn(
         "group", F.when(F.col("n") > 0, F.col("group")).otherwise(F.col("key"))).drop("same")
 
 

@@ -1,6 +1,9 @@
 import random
 
-from abundance.llm.similar_documents import one_of_each_group, similar_groups
+import numpy as np
+import pytest
+
+from abundance.llm.similar_documents import index_keys, one_of_each_group, similar_groups
 
 
 def shingles(text):
@@ -58,3 +61,17 @@ def test_odd_rows(spark):
     kept = sorted((r.doc_id or 0, r.text or "") for r in one_of_each_group(docs).collect())
     assert kept == [(0, "alone"), (5, text), (7, "other words here"), (8, "")]
     assert one_of_each_group(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("threshold", [80, 85])
+def test_barely_similar_long_sets_share_a_key(threshold):
+    rng = np.random.default_rng(threshold)
+    for _ in range(300):
+        a = int(rng.integers(900, 5000))
+        b = int(rng.integers(-(-threshold * a // 100), a * 100 // threshold + 1))
+        common = -(-threshold * (a + b) // (100 + threshold))
+        if common > min(a, b):
+            continue
+        values = rng.integers(0, 1 << 50, a + b - common, dtype=np.uint64)
+        x, y = np.sort(values[:a]), np.sort(np.r_[values[:common], values[a:]])
+        assert len(np.intersect1d(index_keys(x, a, threshold), index_keys(y, b, threshold)))
