@@ -32,6 +32,8 @@ BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
 MAX_BITS = 12
 SHORTEST_CONTENT = 4
 MIN_SIMILARITY = 0.8
+#: One word in so many may differ.
+WORDS_PER_EDIT = 5
 
 
 def normal_form(line: Column) -> Column:
@@ -110,7 +112,7 @@ def _verified(pairs: DataFrame, signs: DataFrame) -> DataFrame:
     x, y = (signs.select(F.col("node").alias(n), F.decode("signs", "UTF-16BE").alias(t)) for n, t in (("a", "x"), ("b", "y")))
     edits = F.levenshtein("x", "y")
     return pairs.join(x, "a").join(y, "b").where(
-        edits <= (1 - MIN_SIMILARITY) * F.greatest(F.length("x"), F.length("y"))).select("a", "b")
+        WORDS_PER_EDIT * edits <= F.greatest(F.length("x"), F.length("y"))).select("a", "b")
 
 
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

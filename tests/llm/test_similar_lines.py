@@ -24,3 +24,9 @@ def test_odd_rows(spark):
     assert rows == [(0, LINE), (2, ""), (3, ""), (3, ""), (4, "---\n---")]
     assert sorted(r.doc_id or 0 for r in without_repeated_lines(docs).collect()) == [0, 1, 2, 4]
     assert remove_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_a_fifth_of_the_words_may_differ(spark):
+    docs = spark.createDataFrame([(1, "gardens rivers mountains and towns"), (2, "gardens rivers mountains or towns")],
+                                 "doc_id long, text string")
+    assert {r.doc_id: r.removed_lines for r in remove_repeated_lines(docs).collect()} == {1: 0, 2: 1}
