@@ -1,15 +1,15 @@
 """Removing lines that repeat, exactly or nearly, anywhere in the corpus.
 
 Lines are compared in normal form: lower case, letters and digits only, single
-blanks.  Each distinct line gets a SimHash of 64 bits from its longer words.  Cut into
-five blocks, two SimHashes that differ in up to three bits agree in two blocks
-at least, so each pair of blocks is a key to join on.  Pairs that meet are
-verified by edit distance, counted in words: at most a fifth of the longer line.  Of each connected
-group of lines one occurrence stays, the first by document key and position.
+blanks.  Two lines are near copies if they differ in at most a fifth of the longer
+one's words, by edit distance.  Of each connected group of lines one occurrence
+stays, the first by document key and position.
 
-Lines that differ in more bits are found where two blocks happen to agree.  So
-exact repeats are always found, and the fewer words two lines differ in, the
-likelier near ones are.
+Each edit changes two pairs of neighbouring words at most.  So of a line with ``n``
+words, a near copy lacks no more than some ``2 n / 5`` pairs.  All pairs of words
+have one fixed order, and each line's first pairs, one more than a near copy can
+lack, are keys to join on.  Near copies always have such a key in common.  Long
+words come first in the order: they are rare, so few other lines meet.
 
 Lines without letters and digits are never removed.  Null texts stay null.  Rows
 with the same key and text are one document and keep the same lines.
@@ -18,8 +18,6 @@ with the same key and text are one document and keep the same lines.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,11 +25,6 @@ from pyspark.sql import functions as F
 from abundance.llm.groups import groups_by_keys, shared_keys
 from abundance.llm.tables import read_table, row_identity, stored
 
-#: First bit and width of each block.
-BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
-MAX_BITS = 12
-SHORTEST_CONTENT = 4
-MIN_SIMILARITY = 0.8
 #: One word in so many may differ.
 WORDS_PER_EDIT = 5
 
@@ -40,58 +33,62 @@ def normal_form(line: Column) -> Column:
     return F.trim(F.lower(F.regexp_replace(line, r"[^\p{L}\p{N}]+", " ")))
 
 
-def _simhash(hashes: Column, lane: int) -> Column:
-    """SimHash of fewer than ``2 ** (lane - 1)`` word hashes.
+def max_edits(words: Column) -> Column:
+    """Edits that near copies may differ in, by the length of the longer one."""
+    return F.floor(words / WORDS_PER_EDIT)
 
-    Every 64-bit number holds ``64 / lane`` counters, so the bits of all words are
-    counted by ``lane`` sums.  The highest counter shares its top bit with the
-    number's sign, hence the limit.
-    """
-    ones = F.lit(_signed(sum(1 << at for at in range(0, 64, lane))))
 
-    def majority(i: int) -> Callable[[Column], Column]:
-        def bits(counters: Column) -> Column:
-            return reduce(Column.bitwiseOR, [
-                F.when(2 * F.shiftrightunsigned(counters, at).bitwiseAND(F.lit((1 << lane) - 1)) > F.size(hashes),
-                       F.lit(_signed(1 << at + i))).otherwise(F.lit(0).cast("long")) for at in range(0, 64, lane)])
-        return bits
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
-    def counted(i: int) -> Column:
-        return F.aggregate(hashes, F.lit(0).cast("long"),
-                           lambda sums, h: sums + F.shiftrightunsigned(h, i).bitwiseAND(ones), majority(i))
 
-    return reduce(Column.bitwiseOR, [counted(i) for i in range(lane)])
+def pair_keys(words: Column) -> Column:
+    """The first pairs of neighbouring words, one more than a near copy can lack.
 
+    A longer near copy has inserted words, which take one pair each instead of
+    two.  So one inserted word is all that its greater length can add to the limit.
 
-def _signed(bits: int) -> int:
-    return bits - (bits >> 63 << 64)
+    Repeated pairs count as often as they occur.  They come after all others, so
+    that only lines with few different pairs have to number them.
+    """
+    def all_pairs(words: Column) -> Column:
+        def ordered(word: Column, i: Column) -> Column:
+            after = F.get(words, i + 1)
+            return F.shiftleft(127 - F.least(F.length(word) + F.length(after), F.lit(127)).cast("long"), 56).bitwiseOR(
+                F.shiftrightunsigned(F.xxhash64(word, after), 8))
 
+        return F.transform(F.slice(words, 1, F.size(words) - 1), ordered)
 
-def simhash(hashes: Column) -> Column:
-    """SimHash of an array of word hashes, with counters as wide as their number needs."""
-    size = F.size(hashes)
-    return F.when(size < 1 << 7, _simhash(hashes, 8)).when(size < 1 << 15, _simhash(hashes, 16)).otherwise(
-        _simhash(hashes, 32))
+    def repeats(there: Column) -> Column:
+        """The second and later occurrences of each of the sorted pairs, the latest first."""
+        begins = F.filter(F.sequence(F.lit(0), F.size(there) - 1), lambda i: (i == 0) | (F.get(there, i) != F.get(there, i - 1)))
 
+        def later(begins: Column) -> Column:
+            return F.flatten(F.transform(begins, lambda b, j: F.transform(
+                F.slice(F.sequence(F.lit(0), F.coalesce(F.get(begins, j + 1), F.size(there)) - b - 1), 2, F.size(there)),
+                lambda i: F.struct((-i).alias("before"), F.get(there, b).alias("pair")))))
 
-def content_words(words: Column) -> Column:
-    """Hashes of the distinct longer words, or of all words if there are none.
+        return F.transform(F.sort_array(_bound(begins, later)), lambda t: F.xxhash64(t["pair"], t["before"]))
 
-    Short words are much the same in all lines of a language, and would make
-    SimHashes of unrelated lines alike.
-    """
-    longer = F.filter(words, lambda w: F.length(w) >= SHORTEST_CONTENT)
-    return F.transform(F.array_distinct(F.when(F.size(longer) > 0, longer).otherwise(words)), lambda w: F.xxhash64(w))
+    def first(pairs: Column) -> Column:
+        n = F.size(pairs) + 1
+        lacking = F.greatest(2 * max_edits(n), 2 * max_edits(n + 1) - 1)
+        return _bound(F.sort_array(F.array_distinct(pairs)), lambda different: F.slice(
+            F.when(F.size(different) > lacking, different).otherwise(F.concat(different, _bound(F.sort_array(pairs), repeats))),
+            1, (lacking + 1).cast("int")))
 
+    long_enough = F.size(words) >= WORDS_PER_EDIT - 1
+    return F.when(long_enough, _bound(_bound(words, all_pairs), first)).otherwise(F.array().cast("array<long>"))
 
-def block_keys(bits: Column) -> Column:
-    """A key for each pair of blocks."""
-    def block(i: int) -> Column:
-        start, width = BLOCKS[i]
-        return F.shiftrightunsigned(bits, start).bitwiseAND(F.lit((1 << width) - 1))
 
-    return F.array(*[F.lit(n << 26) + F.shiftleft(block(i), 13) + block(j)
-                     for n, (i, j) in enumerate(combinations(range(len(BLOCKS)), 2))])
+def parities(hashes: Column) -> Column:
+    """64 bits that tell whether the number of words of each of 64 classes is odd.
+
+    An edit changes two of them at most.
+    """
+    return F.aggregate(hashes, F.lit(0).cast("long"), lambda bits, h: bits.bitwiseXOR(
+        F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(F.lit(63)).cast("int"))))
 
 
 def text_lines(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -112,28 +109,26 @@ def _verified(pairs: DataFrame, signs: DataFrame) -> DataFrame:
     x, y = (signs.select(F.col("node").alias(n), F.decode("signs", "UTF-16BE").alias(t)) for n, t in (("a", "x"), ("b", "y")))
     edits = F.levenshtein("x", "y")
     return pairs.join(x, "a").join(y, "b").where(
-        WORDS_PER_EDIT * edits <= F.greatest(F.length("x"), F.length("y"))).select("a", "b")
+        edits <= max_edits(F.greatest(F.length("x"), F.length("y")))).select("a", "b")
 
 
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``_key``, ``_text`` and ``removed``, the positions of lines to remove, for each document with any."""
     lines = text_lines(docs, key, text).select(
-        "_key", "_text", "position", F.xxhash64("line").alias("node"),
-        F.split("line", " ").alias("words")).select(
-        "_key", "_text", "position", "node", F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"),
-        content_words(F.col("words")).alias("content"))
-    hashes = F.col("hashes")
-    seen = stored(lines.select("_key", "_text", "position", "node", F.size(hashes).alias("length"),
-                               simhash(F.col("content")).alias("bits"), word_signs(hashes).alias("signs")), "lines")
+        "_key", "_text", "position", F.xxhash64("line").alias("node"), F.split("line", " ").alias("words"))
+    hashed = lines.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
+    seen = stored(hashed.select("_key", "_text", "position", "node", F.size("words").alias("length"),
+                                parities(F.col("hashes")).alias("bits"), word_signs(F.col("hashes")).alias("signs")), "lines")
     distinct = stored(seen.groupBy("node").agg(
         F.min(F.struct("_key", "_text", "position")).alias("first"), F.count("*").alias("times"),
         F.first("bits").alias("bits"), F.first("length").alias("length")), "lines")
 
-    shared = stored(shared_keys(distinct.select("node", F.explode(block_keys(F.col("bits"))).alias("at"))), "keys")
+    shared = stored(shared_keys(lines.select("node", F.explode(pair_keys(F.col("words"))).alias("at"))), "keys")
     members = stored(shared.join(distinct.select("node", "times", "bits", "length"), "node").withColumn(
         "rare", -F.col("times")).drop("times"), "members")
-    possible = (F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits"))) <= MAX_BITS) & (
-        F.least("a.length", "b.length") >= MIN_SIMILARITY * F.greatest("a.length", "b.length"))
+    most = max_edits(F.greatest("a.length", "b.length"))
+    possible = (F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits"))) <= 2 * most) & (
+        F.abs(F.col("a.length") - F.col("b.length")) <= most)
 
     near = shared.select("node").distinct()
     signs = stored(seen.select("node", "signs").join(near, "node", "left_semi").dropDuplicates(["node"]), "signs")

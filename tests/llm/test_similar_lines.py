@@ -1,3 +1,5 @@
+import random
+
 from abundance.llm.similar_lines import remove_repeated_lines, without_repeated_lines
 
 LINE = "subscribe to our weekly newsletter for the latest stories about gardens rivers mountains and towns"
@@ -13,7 +15,7 @@ def test_one_occurrence_of_each_group_stays(spark):
     texts = {r.doc_id: r.text for r in remove_repeated_lines(docs).collect()}
     assert texts[1] == f"first text here\n{LINE}\nends"
     assert texts[2] == "second thing\n***"
-    assert texts[3] in ("something of its own", f"{LINE.replace('towns', 'cities')}\nsomething of its own")
+    assert texts[3] == "something of its own"
     assert texts[4] == "first words that no other text has\n"
 
 
@@ -26,6 +28,38 @@ def test_odd_rows(spark):
     assert remove_repeated_lines(docs.limit(0)).count() == 0
 
 
+def edited(rng, words, edits):
+    words = list(words)
+    for _ in range(edits):
+        at = rng.randrange(len(words))
+        words[at:at + 1] = rng.choice([["changed"], [], [words[at], "inserted"]])
+    return words
+
+
+def distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_all_near_copies_up_to_the_limit_are_found(spark):
+    rng = random.Random(3)
+    docs, expected = [], {}
+    for i in range(400):
+        n = rng.choice([3, 4, 5, 9, 10, 14, 15, 20, 31, 60])
+        few = i % 4 == 0  # lines that repeat the same words
+        line = [f"w{i}" + rng.choice("ab") if few else "".join(rng.choices("abcdefgh", k=rng.randint(3, 9))) for _ in range(n)]
+        near = edited(rng, line, rng.randint(1, n // 5 + 1))
+        docs += [(2 * i, " ".join(line)), (2 * i + 1, " ".join(near))]
+        expected[2 * i + 1] = int(5 * distance(line, near) <= max(len(line), len(near)))
+    assert 100 < sum(expected.values()) < 350
+    found = remove_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.removed_lines for r in found if r.doc_id % 2} == expected
+
+
 def test_a_fifth_of_the_words_may_differ(spark):
     docs = spark.createDataFrame([(1, "gardens rivers mountains and towns"), (2, "gardens rivers mountains or towns")],
                                  "doc_id long, text string")
