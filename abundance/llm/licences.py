@@ -3,7 +3,7 @@
 Every line, every paragraph and every whole text is compared with licence
 templates by the Dice coefficient of their word bigrams, repeated bigrams
 counted: twice what they have in common over the sum of their sizes.  Both are
-normalised first: lower case, letters and digits only, copyright lines left out.
+normalised first: lower case, letters and digits only, copyright statements left out.
 
 A coefficient of ``t`` bounds the sizes: neither side can have more than
 ``(2 - t) / t`` times the bigrams of the other.  So passages that are too long
@@ -24,12 +24,15 @@ from abundance.llm.licence_templates import licence_templates
 from abundance.llm.tables import read_table, row_identity
 
 MIN_SIMILARITY = 0.85
-COPYRIGHT_LINE = r"(?im)^[^\w\n]*(copyright\b.*(\d{4}|©|\(c\))|©|\(c\)).*$"
+#: A copyright statement at the start of a line, up to the end of its sentence or the terms that follow it.
+COPYRIGHT = (r"(?im)^[^\w\n]*(copyright\b[^\n]*?(\d{4}|©|\(c\))|©|\(c\))[^\n]*?"
+             r"((?<=\w\w)\.(?=\s)|(?=\b(licensed|released|permission|redistribution|this (work|project|program))\b)|$)"
+             r"([ \t]*all rights reserved\b\.?)?")
 
 
 def normal_passages(docs: DataFrame, text: str) -> DataFrame:
     """The other columns of ``docs`` with each distinct ``passage`` (line, paragraph, whole text) in normal form."""
-    plain = F.lower(F.regexp_replace(F.regexp_replace(F.col(text), COPYRIGHT_LINE, ""), r"[^\p{L}\p{N}\n]+", " "))
+    plain = F.lower(F.regexp_replace(F.regexp_replace(F.col(text), COPYRIGHT, ""), r"[^\p{L}\p{N}\n]+", " "))
     plains = docs.select(*[c for c in docs.columns if c != text], plain.alias("_plain"))
     flat = F.transform(F.concat(F.split("_plain", r"\n *\n"), F.array("_plain")),
                        lambda p: F.regexp_replace(p, r" *\n[\n ]*", " "))

@@ -51,3 +51,13 @@ def test_odd_rows(spark):
     assert sorted((r._key or 0, r.licence) for r in found.collect()) == [(0, "MIT"), (4, "MIT")]
     assert find_licences(docs.limit(0), licence_templates()).count() == 0
     assert find_licences(docs, []).count() == 0
+
+
+def test_terms_after_a_copyright_statement(spark):
+    docs = spark.createDataFrame([
+        (1, "Copyright 2024 Jane Doe. Licensed under the MIT License."),
+        (2, "Copyright (c) 2020 J. Doe. All rights reserved. Released under the ISC License"),
+        (3, "Copyright (c) 2020 Somebody " + " ".join(NOTICES["MIT"].split())),
+    ], "doc_id long, text string")
+    found = {(r._key, r.licence, r.similarity) for r in find_licences(docs, licence_templates()).collect()}
+    assert found == {(1, "MIT", 1.0), (2, "ISC", 1.0), (3, "MIT", 1.0)}
