@@ -1,7 +1,7 @@
 """Finding licence declarations and notices in texts.
 
-Every line, every paragraph and every whole text is compared with licence
-templates by the Dice coefficient of their word bigrams, repeated bigrams
+Every sentence, line and paragraph, every run of neighbouring paragraphs and every
+whole text is compared with licence templates by the Dice coefficient of their word bigrams, repeated bigrams
 counted: twice what they have in common over the sum of their sizes.  Both are
 normalised first: lower case, letters and digits only, copyright statements left out.
 
@@ -11,6 +11,9 @@ or short for every template are dropped before they are cut into words, and thos
 with too few bigrams of any template before they meet one.  The rest
 meet the templates of fitting size only.
 
+A run gets more similar without a first or last paragraph of which less than ``t / 2``
+is in the template.  So only runs between more familiar paragraphs are compared.
+
 Null and empty texts have no licence.  Of equally similar licences the first by
 name is reported.  Rows with the same key and text are one document.
 """
@@ -30,14 +33,56 @@ COPYRIGHT = (r"(?im)^[^\w\n]*(copyright\b[^\n]*?(\d{4}|©|\(c\))|©|\(c\))[^\n]*
              r"([ \t]*all rights reserved\b\.?)?")
 
 
-def normal_passages(docs: DataFrame, text: str) -> DataFrame:
-    """The other columns of ``docs`` with each distinct ``passage`` (line, paragraph, whole text) in normal form."""
-    plain = F.lower(F.regexp_replace(F.regexp_replace(F.col(text), COPYRIGHT, ""), r"[^\p{L}\p{N}\n]+", " "))
-    plains = docs.select(*[c for c in docs.columns if c != text], plain.alias("_plain"))
-    flat = F.transform(F.concat(F.split("_plain", r"\n *\n"), F.array("_plain")),
-                       lambda p: F.regexp_replace(p, r" *\n[\n ]*", " "))
-    passages = F.array_distinct(F.transform(F.concat(F.split("_plain", "\n"), flat), lambda p: F.trim(p)))
-    return plains.select("*", F.explode(passages).alias("passage")).drop("_plain")
+#: Stands for the end of a sentence in texts that have no other signs left.
+STOP = "\u2029"
+
+
+def plain_text(text: Column) -> Column:
+    """Lower case words, line breaks and ends of sentences."""
+    stops = F.regexp_replace(F.regexp_replace(text, COPYRIGHT, ""), r"(?<=[\w)\"'][.!?;])[ \t]+", STOP)
+    return F.lower(F.regexp_replace(stops, rf"[^\p{{L}}\p{{N}}\n{STOP}]+", " "))
+
+
+def flat(passage: Column) -> Column:
+    return F.trim(F.regexp_replace(passage, rf"[\n {STOP}]+", " "))
+
+
+def template_text(text: str) -> Column:
+    return flat(plain_text(F.col(text)))
+
+
+def normal_passages(docs: DataFrame, text: str, longest: int, vocabulary: list[int], familiar_share: float) -> DataFrame:
+    """The other columns of ``docs`` with each distinct ``passage`` in normal form.
+
+    Passages are sentences, lines, paragraphs, runs of paragraphs and the whole text.
+    Runs have up to ``longest`` bigrams, and begin and end with a paragraph of which
+    at least ``familiar_share`` is in the ``vocabulary``.
+    """
+    others = [c for c in docs.columns if c != text]
+    parts = docs.select(*others, plain_text(F.col(text)).alias("_plain")).select(
+        "*", F.split("_plain", rf"\n[ {STOP}]*(?=\n)").alias("_paragraphs"))
+    sentences = F.flatten(F.transform("_paragraphs", lambda p: F.split(F.regexp_replace(p, r"[\n ]+", " "), STOP)))
+    single = parts.select(*others, F.explode(F.array_distinct(F.transform(F.concat(
+        F.split("_plain", rf"[\n{STOP}]"), F.split("_plain", r"\n"), sentences, "_paragraphs", F.array("_plain")),
+        flat))).alias("passage"))
+
+    # All further steps need two familiar paragraphs, which few texts have.
+    known = parts.where(F.size("_paragraphs") > 1).select(*others, F.filter(
+        F.transform("_paragraphs", flat), lambda p: p != "").alias("_paragraphs"))
+
+    def familiar(p: Column) -> Column:
+        # The bigram that joins the paragraph to the others counts as familiar.
+        return F.size(F.filter(bigrams(p), lambda h: h.isin(vocabulary))) + 1 >= familiar_share * (n_bigrams(p) + 1)
+
+    begins = known.select("*", F.posexplode("_paragraphs").alias("_first", "_begin")).where(
+        (n_bigrams(F.col("_begin")) <= longest) & familiar(F.col("_begin")))
+    # Each paragraph has a word at least, so a run has no more paragraphs than words.
+    after = F.slice("_paragraphs", F.col("_first") + 2, F.lit(longest))
+    runs = begins.select(*others, "_begin", after.alias("_after")).select(
+        "*", F.posexplode("_after").alias("_last", "_end")).where(n_bigrams(F.col("_end")) <= longest).select(
+        *others, "_end", F.concat_ws(" ", "_begin", F.slice("_after", F.lit(1), F.col("_last") + 1)).alias("passage")).where(
+        (n_bigrams(F.col("passage")) <= longest) & familiar(F.col("_end")))
+    return single.union(runs.select(*others, "passage"))
 
 
 def n_bigrams(passage: Column) -> Column:
@@ -64,9 +109,8 @@ def find_licences(docs: DataFrame, templates: list[tuple[str, str]], key: str =
     """
     spark = docs.sparkSession
     share = min_similarity / (2 - min_similarity)  # the smaller side has at least this share of the larger one's bigrams
-    whole = normal_passages(spark.createDataFrame(templates, "licence string, text string").withColumn(
-        "id", F.monotonically_increasing_id()), "text").groupBy("id", "licence").agg(
-        F.max_by("passage", F.length("passage")).alias("passage"))
+    whole = spark.createDataFrame(templates, "licence string, text string").select(
+        "licence", template_text("text").alias("passage"))
     known = whole.select("licence", bigrams(F.col("passage")).alias("hashes")).where("size(hashes) > 0").distinct().collect()
     vocabulary = sorted({h for row in known for h in row.hashes})
     sizes = [len(row.hashes) for row in known] or [0]
@@ -74,7 +118,8 @@ def find_licences(docs: DataFrame, templates: list[tuple[str, str]], key: str =
         "licence", numbered(F.col("hashes")).alias("template"),
         F.explode(F.sequence(F.ceil(F.size("hashes") * share - 1e-9), F.floor(F.size("hashes") / share + 1e-9))).alias("n"))
 
-    passages = normal_passages(docs.select(*row_identity(key, text), F.col(text).alias("text")), "text").select(
+    passages = normal_passages(docs.select(*row_identity(key, text), F.col(text).alias("text")), "text",
+                               int(max(sizes) / share + 1e-9), vocabulary, min_similarity / 2).select(
         "_key", "_text", "passage", n_bigrams(F.col("passage")).cast("long").alias("n")).where(
         (F.col("n") > 0) & F.col("n").between(min(sizes) * share - 1e-9, max(sizes) / share + 1e-9))
     familiar = F.size(F.filter(bigrams(F.col("passage")), lambda h: h.isin(vocabulary)))

@@ -61,3 +61,18 @@ def test_terms_after_a_copyright_statement(spark):
     ], "doc_id long, text string")
     found = {(r._key, r.licence, r.similarity) for r in find_licences(docs, licence_templates()).collect()}
     assert found == {(1, "MIT", 1.0), (2, "ISC", 1.0), (3, "MIT", 1.0)}
+
+
+def test_notices_and_declarations_inside_longer_texts(spark):
+    mit = NOTICES["MIT"].strip().replace("conditions:\n", "conditions:\n\n").replace("Software.\nTHE", "Software.\n\nTHE")
+    gpl = NOTICES["GPL-3.0"].strip().replace("version. This", "version.\n\nThis").replace("details. You", "details.\n\nYou")
+    comment = "\n".join(f" * {line}" for line in gpl.replace("more\ndetails. You", "more details.\n\nYou").split("\n"))
+    code = "int main() {\n  return run(all, the, parts);\n}\n\nvoid stop() {}"
+    docs = spark.createDataFrame([
+        (1, f"A tool for gardens\n\nCopyright (c) 2020 Somebody\n\n{mit}\n\n{code}"),
+        (2, f"/*\n{comment}\n */\n\n{code}"),
+        (3, "Some words before it\nLicensed under the MIT License. See LICENSE for details.\nand after"),
+        (4, "Some words before it. Released under the Apache\nLicense, Version 2.0. More words."),
+    ], "doc_id long, text string")
+    found = {(r._key, r.licence) for r in find_licences(docs, licence_templates()).collect()}
+    assert found == {(1, "MIT"), (2, "GPL-3.0"), (3, "MIT"), (4, "Apache-2.0")}
