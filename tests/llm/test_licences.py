@@ -1,7 +1,7 @@
 import re
 from collections import Counter
 
-from abundance.llm.licence_templates import NOTICES, licence_templates
+from abundance.llm.licence_templates import NOTICES, OPENINGS, licence_templates
 from abundance.llm.licences import find_licences
 
 
@@ -76,3 +76,13 @@ def test_notices_and_declarations_inside_longer_texts(spark):
     ], "doc_id long, text string")
     found = {(r._key, r.licence) for r in find_licences(docs, licence_templates()).collect()}
     assert found == {(1, "MIT"), (2, "GPL-3.0"), (3, "MIT"), (4, "Apache-2.0")}
+
+
+def test_notices_and_full_texts_of_each_licence(spark):
+    assert set(NOTICES) == {"AGPL-3.0", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "ISC", "LGPL-3.0",
+                            "MIT", "MPL-2.0"}
+    texts = [*NOTICES.items(), *OPENINGS.items()]
+    docs = spark.createDataFrame([(i, f"Words before it.\n\n{t.strip()}\n\nThe text goes on with other words.")
+                                  for i, (_, t) in enumerate(texts)], "doc_id long, text string")
+    found = find_licences(docs, licence_templates()).where("similarity = 1").collect()
+    assert {(i, licence) for i, (licence, _) in enumerate(texts)} <= {(r._key, r.licence) for r in found}
