@@ -16,8 +16,8 @@ stand in the passage, and half of those of its question and of its answer.  The
 last sentence of an item is its answer.
 
 Items are indexed in blocks of bounded size, each of which is compared with all
-documents.  Items with fewer than ``MIN_WORDS`` words and null or empty texts are
-never found.
+documents.  Of items with fewer than ``LONG_ITEM`` words the whole word sequence must
+stand in the passage.  Null and empty texts are never found.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ from abundance.llm.words import slices, windows, word_hashes
 
 ITEMS_PER_INDEX = 20_000
 BLOCKS = 32
-MIN_WORDS = 8
+LONG_ITEM = 8
 MIN_SCORE = 0.6
 MIN_OVERLAP = 0.8
 MIN_PART_OVERLAP = 0.5
@@ -50,12 +50,12 @@ class ItemIndex:
 
     def __init__(self, items: list[tuple[int, str]]) -> None:
         hashes, counts = word_hashes(pa.array([t for _, t in items], pa.string()), lower=True)
-        long = np.diff(counts) >= MIN_WORDS
-        items = [item for item, enough in zip(items, long) if enough]
+        items = [item for item, n_words in zip(items, np.diff(counts)) if n_words]
         hashes, counts = word_hashes(pa.array([t for _, t in items], pa.string()), lower=True)
         self.ids = [i for i, _ in items]
         n, lengths = len(items), np.diff(counts)
-        self.longest = int(lengths.max(initial=MIN_WORDS))
+        self.longest = int(lengths.max(initial=LONG_ITEM))
+        self.shortest = int(lengths.min(initial=self.longest))
         self.parts = [self._shingles(t) for _, t in items]
         self.terms, term = np.unique(hashes, return_inverse=True)
         pairs, tf = np.unique(term * max(1, n) + np.repeat(np.arange(n), lengths), return_counts=True)
@@ -72,7 +72,13 @@ class ItemIndex:
 
     @staticmethod
     def _shingles(text: str) -> list[tuple[int, np.ndarray]]:
-        """Shingle length and shingles of the whole text, its question and its answer."""
+        """Shingle length and shingles of the whole text, its question and its answer.
+
+        A short text is one shingle.
+        """
+        hashes, counts = word_hashes(pa.array([text]), lower=True)
+        if len(hashes) < LONG_ITEM:
+            return [(len(hashes), windows(hashes, counts, len(hashes))[0])]
         out = []
         for part in (text, *LAST_SENTENCE.split(text, maxsplit=1)):
             hashes, counts = word_hashes(pa.array([part]), lower=True)
@@ -125,7 +131,7 @@ class ItemIndex:
         hashes, counts = word_hashes(texts, lower=True)
         step = self.longest
         n = np.diff(counts)
-        passages = np.maximum(1, -(-n // step) - 1) * (n >= MIN_WORDS)  # of two steps each, half overlapping
+        passages = np.maximum(1, -(-n // step) - 1) * (n >= self.shortest)  # of two steps each, half overlapping
         row = np.repeat(np.arange(len(texts)), passages)
         first = counts[row] + (np.arange(len(row)) - np.repeat(np.cumsum(passages) - passages, passages)) * step
         last = np.minimum(first + 2 * step, counts[row + 1])

@@ -46,3 +46,13 @@ def test_odd_rows(spark):
     assert find_leaks(docs, items.limit(0)).count() == 0
     assert find_leaks(docs.limit(0), items).count() == 0
     assert sorted(r.doc_id for r in without_leaks(docs, items).collect()) == [1, 2, 4]
+
+
+def test_short_items_need_their_whole_word_sequence(spark):
+    items = spark.createDataFrame([(1, "Capital of France? Paris."), (2, "Two plus two? Four.")], "item_id long, text string")
+    docs = spark.createDataFrame([
+        (1, "Some words before it. Capital of France? Paris. Some words after it."),
+        (2, "Paris is the capital of France, and two plus three is not four."),
+        (3, "two plus two? four."),
+    ], "doc_id long, text string")
+    assert {(r._key, r.item_id, r.overlap) for r in find_leaks(docs, items).collect()} == {(1, 1, 1.0), (3, 2, 1.0)}
