@@ -13,8 +13,8 @@ Documents are put in the order of their keys, encoded by a tokenizer of the
 Frequent ids thus take one byte.  Lengths and values stand apart, so all ids of a
 block are decoded by a few array operations instead of one at a time.
 
-A tokenizer that keeps no white space splits a text at it, so every distinct word
-of a batch is encoded once.  Null and empty texts have the end id only.  Rows with
+A tokenizer that keeps no white space splits a text at it, so a task encodes every
+distinct word once.  Null and empty texts have the end id only.  Rows with
 equal keys stand next to each other in any order, those without a key come first.
 """
 
@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -37,66 +38,107 @@ from abundance.session import new_output_dir
 MAGIC = b"TOK1"
 HEADER = 6
 END_ID = 1
-BLOCK_IDS = 1 << 22
-BLOCKS_PER_FILE = 16
-WORDS_AT_ONCE = 1 << 15
+BLOCK_IDS = 1 << 21
+BLOCKS_PER_FILE = 32
+WORDS_KEPT = 1 << 19
+WORDS_IN_TEXT = 64
+TEXTS_AT_ONCE = 256
+#: Stands between words that are encoded together.
+MARK = "\x01"
 _BYTES = np.arange(4)
 #: For each control byte, the lengths of its four values.
-_LENGTHS = ((np.arange(256)[:, None] >> (2 * _BYTES)) & 3) + 1
-
-
-def _spread(first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The positions of runs that begin at ``first``, one run after the other."""
-    return np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+_LENGTHS = (((np.arange(256)[:, None] >> (2 * _BYTES)) & 3) + 1).astype(np.uint8)
 
 
 class TextEncoder:
-    """A tokenizer file of the ``tokenizers`` library whose tokens never hold white space."""
+    """A tokenizer file of the ``tokenizers`` library that splits texts at white space and around runs of letters.
+
+    Words that were encoded before are remembered, up to ``WORDS_KEPT`` of them.
+    """
 
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        if self._ids(["a b"]) != [self._ids(["a"])[0] + self._ids([" b"])[0]] or self._ids([" "]) != [[]]:
-            raise ValueError(f"{path} keeps white space, so texts cannot be encoded word by word")
-
-    def _ids(self, words: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        mark, a, b, both, blank = map(np.ndarray.tolist, self._ids([MARK, "a", ".", "a. ", " "]))
+        if len(mark) != 1 or both != a + b or blank:
+            raise ValueError(f"{path} does not split texts at white space, so words cannot be encoded by themselves")
+        self.mark = mark[0]
+        self._forget()
+
+    def _forget(self) -> None:
+        self.places: dict[str, int] = {}
+        self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _places(self, words: list[str]) -> np.ndarray:
+        """Where each of the distinct words stands among the known ones."""
+        if len(self.places) > WORDS_KEPT:
+            self._forget()
+        fresh = [w for w in words if w not in self.places]
+        marked = [w for w in fresh if MARK in w]
+        if marked:
+            fresh = [w for w in fresh if MARK not in w]
+        known, sizes = [self.ids], []
+        # Many words make one text, with a mark after each.
+        texts = [f" {MARK} ".join(fresh[i:i + WORDS_IN_TEXT] + [""]) for i in range(0, len(fresh), WORDS_IN_TEXT)]
+        for i in range(0, len(texts), TEXTS_AT_ONCE):
+            ids = np.concatenate(self._ids(texts[i:i + TEXTS_AT_ONCE]))
+            ends = np.flatnonzero(ids == self.mark)
+            known.append(np.delete(ids, ends))
+            sizes.append(np.diff(ends, prepend=-1) - 1)
+        for ids in self._ids(marked):
+            known.append(ids)
+            sizes.append([len(ids)])
+        self.ids = np.concatenate(known)
+        self.ends = np.r_[self.ends, self.ends[-1] + np.cumsum(np.concatenate([np.zeros(0, np.int64), *sizes]))]
+        self.places.update(zip(chain(fresh, marked), count(len(self.places))))
+        return np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
+
+    def _cut(self, texts: pa.Array) -> pa.Array:
+        """Texts with a blank where a letter meets another sign, as no token crosses that place.
+
+        Texts that hold control strings stay as they are.
+        """
+        cut = pc.replace_substring_regex(texts, r"([A-Za-z])([!-@\[-`{-~])", r"\1 \2")
+        for name in self.special:
+            cut = pc.if_else(pc.match_substring(texts, name), texts, cut)
+        return cut
 
     def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, ``end`` after each, and the number of ids of each text."""
-        words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        words = pc.ascii_split_whitespace(self._cut(pc.fill_null(texts, "")))
         coded = words.flatten().dictionary_encode()
-        known, sizes = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
-        for at in range(0, len(coded.dictionary), WORDS_AT_ONCE):
-            ids = self._ids(coded.dictionary.slice(at, WORDS_AT_ONCE).to_pylist())
-            sizes.append(np.fromiter(map(len, ids), np.int64, len(ids)))
-            known.append(np.fromiter((i for word in ids for i in word), np.uint32, sizes[-1].sum()))
-        known, sizes = np.r_[np.concatenate(known), np.uint32(end)], np.r_[np.concatenate(sizes), 1]
-        # The end id is one more word, after the last one of each text.
-        n_words = words.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
-        word = np.insert(coded.indices.to_numpy(zero_copy_only=False), np.cumsum(n_words), len(sizes) - 1)
-        before = np.r_[0, np.cumsum(sizes[word])]
-        starts = np.cumsum(sizes) - sizes
-        return known[_spread(starts[word], sizes[word])], np.diff(before[np.r_[0, np.cumsum(n_words + 1)]])
+        place = self._places(coded.dictionary.to_pylist())[coded.indices.to_numpy(zero_copy_only=False)]
+        first, sizes = self.ends[place], self.ends[place + 1] - self.ends[place]
+        before = np.r_[0, np.cumsum(sizes)]
+        ends = before[np.r_[0, np.cumsum(words.value_lengths().to_numpy(zero_copy_only=False), dtype=np.int64)]]
+        ids = self.ids[np.repeat(first - before[:-1], sizes) + np.arange(before[-1])]
+        return np.insert(ids, ends[1:], end), np.diff(ends) + 1
 
 
 def pack(task: int, block: int, keys: pa.Array, lengths: np.ndarray, ids: np.ndarray) -> bytes:
     """One block of the file format."""
-    present, place, counts = np.unique(ids, return_inverse=True, return_counts=True)
-    order = np.argsort(-counts, kind="stable")
-    rank = np.empty(len(order), "<u4")
-    rank[order] = np.arange(len(order))
-    places = rank[place]
-    size = 1 + (places >= 1 << 8) + (places >= 1 << 16) + (places >= 1 << 24)
-    data = places.view(np.uint8).reshape(-1, 4)[_BYTES < size[:, None]]
-    four = np.r_[size - 1, np.zeros(-len(size) % 4, np.int64)].reshape(-1, 4)
-    control = (four << (2 * _BYTES)).sum(axis=1).astype(np.uint8)
-    head = np.array([task, block, len(keys), len(ids), len(present), len(data)], "<i8")
+    counts = np.bincount(ids)
+    table = np.argsort(-counts, kind="stable")[:np.count_nonzero(counts)]
+    rank = np.zeros(len(counts), "<u4")
+    rank[table] = np.arange(len(table))
+    places = rank[ids]
+    more = np.zeros(-(-len(ids) // 4) * 4, np.uint8)  # bytes beyond the first
+    for k in (1, 2, 3):
+        if len(table) > 1 << 8 * k:
+            more[:len(ids)] += places >= 1 << 8 * k
+    control = more[::4] | more[1::4] << 2 | more[2::4] << 4 | more[3::4] << 6
+    width = 1 + int(more.max(initial=0))
+    data = places.view(np.uint8).reshape(-1, 4)[:, :width][_BYTES[:width] <= more[:len(ids), None]]
+    head = np.array([task, block, len(keys), len(ids), len(table), len(data)], "<i8")
     parts = (head, pc.fill_null(keys, 0).to_numpy(zero_copy_only=False).astype("<i8"),
              pc.is_valid(keys).to_numpy(zero_copy_only=False).astype(np.uint8), lengths.astype("<u4"),
-             present[order].astype("<u4"), control, data)
+             table.astype("<u4"), control, data)
     return MAGIC + b"".join(p.tobytes() for p in parts)
 
 
@@ -126,9 +168,13 @@ def unpack(content: bytes, at: int, head: np.ndarray) -> tuple[pa.Array, np.ndar
     keys, valid, lengths = take("<i8", documents), take("u1", documents), take("<u4", documents)
     table, control, data = take("<u4", entries), take("u1", -(-n_ids // 4)), take("u1", n_data)
     size = _LENGTHS[control].reshape(-1)[:n_ids]
-    places = np.zeros((n_ids, 4), np.uint8)
-    places[_BYTES < size[:, None]] = data
-    return pa.array(keys, mask=valid == 0), lengths, table[places.view("<u4").reshape(-1)]
+    first = np.cumsum(size, dtype=np.int64) - size
+    places = data[first].astype(np.uint32)
+    for k in (1, 2, 3):
+        if len(table) > 1 << 8 * k:
+            longer = np.flatnonzero(size > k)
+            places[longer] |= data[first[longer] + k].astype(np.uint32) << np.uint32(8 * k)
+    return pa.array(keys, mask=valid == 0), lengths, table[places]
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end: int = END_ID,
@@ -149,7 +195,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end: int = E
 
         for batch in batches:
             at = 0
-            for texts in slices(batch.column("text"), 4 * BLOCK_IDS):
+            for texts in slices(batch.column("text")):
                 some, n = encoder.encode(texts, end)
                 keys.append(batch.column("key").slice(at, len(texts)))
                 lengths.append(n)
@@ -169,9 +215,12 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end: int = E
         "maxRecordsPerFile", BLOCKS_PER_FILE).text(folder)
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_token_files(spark: SparkSession, folder: str, value: str = "ids") -> DataFrame:
     """``key``, ``start`` (ids of all documents before it), ``n_tokens`` and ``ids``, packed as little-endian
-    unsigned 32-bit integers, of each document in the files of ``folder``."""
+    unsigned 32-bit integers, of each document in the files of ``folder``.
+
+    ``value`` is an SQL expression that takes the place of ``ids``.  It is worked out before the ids would be moved.
+    """
     ship(spark)
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder).select("content")
 
@@ -200,7 +249,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     blocks = files.mapInArrow(sizes, "task long, block long, n long").select(
         "task", "block", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
     docs = files.mapInArrow(decode, "task long, block long, key long, place long, n_tokens long, ids binary")
-    return docs.join(blocks, ["task", "block"]).select(
+    return docs.withColumn("ids", F.expr(value)).join(blocks, ["task", "block"]).select(
         "key", (F.col("before") + F.col("place")).alias("start"), "n_tokens", "ids")
 
 
@@ -209,5 +258,4 @@ def tokenized_documents(spark: SparkSession, folder: str) -> DataFrame:
     path = new_output_dir(spark, "token-files")
     write_token_files(read_table(spark, folder, "documents"), path,
                       os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    return read_token_files(spark, path).select(
-        F.col("key").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return read_token_files(spark, path, "crc32(ids)").withColumnsRenamed({"key": "doc_id", "ids": "ids_crc32"})

@@ -14,7 +14,7 @@ from abundance.llm.token_files import TextEncoder, pack, headers, read_token_fil
 #: Made up for the test: white space of all kinds, signs that combine with the one before, control strings.
 ODD_TEXTS = ["", None, " ", "\n\n", "Don't  SHOUT\tat\r\n them", "a ́b é", " x y　z \x1c q\x85r",
              "ΑΣ ΑΣΑ Σ", "İstanbul ǅ", "日本語 テスト", "🎉🎉 12 345", "<|endoftext|> and <|startoftext|>x", "#" * 3000,
-             "ab " * 5000, "'s 've it's'll", "\x00\x01"]
+             "ab " * 5000, "'s 've it's'll", "\x00\x01", "a\x01b \x01", "x.y-z a1 b'c d''s"]
 
 
 @pytest.fixture(scope="module")
@@ -30,7 +30,7 @@ def library(path):
 
 def test_words_encode_as_whole_texts_do(path, library):
     some = random.Random(3)
-    signs = "abcdeABC  \n\t'st.,#12é́日Σ "
+    signs = "abcdeABC  \n\t\x01<|>'st.,#12é́日Σ "
     texts = ODD_TEXTS + ["".join(some.choices(signs, k=some.randrange(50))) for _ in range(2000)]
     ids, lengths = TextEncoder(path).encode(pa.array(texts, pa.string()), 1)
     for text, got in zip(texts, np.split(ids, np.cumsum(lengths)[:-1])):
