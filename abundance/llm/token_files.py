@@ -13,8 +13,8 @@ Documents are put in the order of their keys, encoded by a tokenizer of the
 Frequent ids thus take one byte.  Lengths and values stand apart, so all ids of a
 block are decoded by a few array operations instead of one at a time.
 
-A tokenizer that keeps no white space splits a text at it, so a task encodes every
-distinct word once.  Null and empty texts have the end id only.  Rows with
+A tokenizer that keeps no white space splits a text at it, so every distinct word
+is encoded once by each worker.  Null and empty texts have the end id only.  Rows with
 equal keys stand next to each other in any order, those without a key come first.
 """
 
@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from itertools import chain, count
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +40,7 @@ HEADER = 6
 END_ID = 1
 BLOCK_IDS = 1 << 21
 BLOCKS_PER_FILE = 32
-WORDS_KEPT = 1 << 19
+WORDS_KEPT = 1 << 20
 WORDS_IN_TEXT = 64
 TEXTS_AT_ONCE = 256
 #: Stands between words that are encoded together.
@@ -50,6 +50,10 @@ _BYTES = np.arange(4)
 _LENGTHS = (((np.arange(256)[:, None] >> (2 * _BYTES)) & 3) + 1).astype(np.uint8)
 
 
+def _parts(array: pa.Array, size: int) -> Iterator[pa.Array]:
+    return (array.slice(i, size) for i in range(0, len(array), size))
+
+
 class TextEncoder:
     """A tokenizer file of the ``tokenizers`` library that splits texts at white space and around runs of letters.
 
@@ -69,35 +73,37 @@ class TextEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.places: dict[str, int] = {}
+        self.words = pa.array([], pa.string())
         self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _places(self, words: list[str]) -> np.ndarray:
+    def _places(self, words: pa.Array) -> np.ndarray:
         """Where each of the distinct words stands among the known ones."""
-        if len(self.places) > WORDS_KEPT:
+        if len(self.words) > WORDS_KEPT:
             self._forget()
-        fresh = [w for w in words if w not in self.places]
-        marked = [w for w in fresh if MARK in w]
-        if marked:
-            fresh = [w for w in fresh if MARK not in w]
-        known, sizes = [self.ids], []
+        place = pc.fill_null(pc.index_in(words, value_set=self.words), -1).to_numpy().astype(np.int64)
+        fresh = np.flatnonzero(place < 0)
+        marked = pc.match_substring(words.take(pa.array(fresh)), MARK).to_numpy(zero_copy_only=False)
+        fresh = np.r_[fresh[~marked], fresh[marked]]
+        place[fresh] = len(self.words) + np.arange(len(fresh))
+        added = words.take(pa.array(fresh))
+        known, sizes = [self.ids], [np.zeros(0, np.int64)]
         # Many words make one text, with a mark after each.
-        texts = [f" {MARK} ".join(fresh[i:i + WORDS_IN_TEXT] + [""]) for i in range(0, len(fresh), WORDS_IN_TEXT)]
-        for i in range(0, len(texts), TEXTS_AT_ONCE):
-            ids = np.concatenate(self._ids(texts[i:i + TEXTS_AT_ONCE]))
+        for part in _parts(added.slice(0, len(fresh) - marked.sum()), WORDS_IN_TEXT * TEXTS_AT_ONCE):
+            texts = [f" {MARK} ".join(some.to_pylist() + [""]) for some in _parts(part, WORDS_IN_TEXT)]
+            ids = np.concatenate(self._ids(texts))
             ends = np.flatnonzero(ids == self.mark)
             known.append(np.delete(ids, ends))
             sizes.append(np.diff(ends, prepend=-1) - 1)
-        for ids in self._ids(marked):
+        for ids in self._ids(added.slice(len(fresh) - marked.sum()).to_pylist()):
             known.append(ids)
             sizes.append([len(ids)])
+        self.words = pa.concat_arrays([self.words, added])
         self.ids = np.concatenate(known)
-        self.ends = np.r_[self.ends, self.ends[-1] + np.cumsum(np.concatenate([np.zeros(0, np.int64), *sizes]))]
-        self.places.update(zip(chain(fresh, marked), count(len(self.places))))
-        return np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
+        self.ends = np.r_[self.ends, self.ends[-1] + np.cumsum(np.concatenate(sizes))]
+        return place
 
     def _cut(self, texts: pa.Array) -> pa.Array:
         """Texts with a blank where a letter meets another sign, as no token crosses that place.
@@ -113,7 +119,7 @@ class TextEncoder:
         """The ids of all texts in a row, ``end`` after each, and the number of ids of each text."""
         words = pc.ascii_split_whitespace(self._cut(pc.fill_null(texts, "")))
         coded = words.flatten().dictionary_encode()
-        place = self._places(coded.dictionary.to_pylist())[coded.indices.to_numpy(zero_copy_only=False)]
+        place = self._places(coded.dictionary)[coded.indices.to_numpy(zero_copy_only=False)]
         first, sizes = self.ends[place], self.ends[place + 1] - self.ends[place]
         before = np.r_[0, np.cumsum(sizes)]
         ends = before[np.r_[0, np.cumsum(words.value_lengths().to_numpy(zero_copy_only=False), dtype=np.int64)]]
@@ -121,6 +127,12 @@ class TextEncoder:
         return np.insert(ids, ends[1:], end), np.diff(ends) + 1
 
 
+@lru_cache(1)
+def encoder_of(path: str) -> TextEncoder:
+    """The encoder of this process, so that later tasks know the words of earlier ones."""
+    return TextEncoder(path)
+
+
 def pack(task: int, block: int, keys: pa.Array, lengths: np.ndarray, ids: np.ndarray) -> bytes:
     """One block of the file format."""
     counts = np.bincount(ids)
@@ -186,7 +198,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end: int = E
     ship(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, task, block = TextEncoder(tokenizer), TaskContext.get().partitionId(), 0
+        encoder, task, block = encoder_of(tokenizer), TaskContext.get().partitionId(), 0
         keys, lengths, ids, size = [], [], [], 0
 
         def packed() -> pa.RecordBatch:
@@ -195,7 +207,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end: int = E
 
         for batch in batches:
             at = 0
-            for texts in slices(batch.column("text")):
+            for texts in slices(batch.column("text"), BLOCK_IDS):
                 some, n = encoder.encode(texts, end)
                 keys.append(batch.column("key").slice(at, len(texts)))
                 lengths.append(n)
