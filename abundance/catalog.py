@@ -24,13 +24,17 @@ from abundance.operators import reshape as _reshape
 from abundance.functions import strict_sum
 from abundance.operators.aggregates import sum_all_columns as _sum_all_columns
 from abundance.plans import analysis as _analysis
+from abundance.plans import corrections as _corrections
 from abundance.plans import diversity as _diversity
 from abundance.plans import jobs as _jobs
 from abundance.plans import matrices as _matrices
+from abundance.plans import releases as _releases
 from abundance.plans import screened as _screened
 from abundance.plans import species as _species
+from abundance.plans import stations as _stations
+from abundance.plans import trends as _trends
 from abundance.plans.protocol import typed_rows
-from abundance.session import new_output_dir
+from abundance.session import new_output_dir, stored
 from abundance.sources import export as _export
 from abundance.sources import landing as _landing
 from abundance.sources import lookups as _lookups
@@ -73,11 +77,42 @@ def species_tags(spark: SparkSession, root: str) -> DataFrame:
 
 
 def species_density_job(spark: SparkSession, root: str) -> DataFrame:
-    """Whole species-protocol run; writes the matrix and tags.  Month cells
-    holding two densities are written as lists rather than failing the run."""
+    """Whole species-protocol run; writes the matrix, the tags and a report on both."""
     out = new_output_dir(spark, "species_density_job")
-    return _jobs.species_density_job(read_counts(spark, root), read_levels(spark, root), out,
-                                     on_collision="list")
+    return _jobs.species_density_job(read_counts(spark, root), read_levels(spark, root), out)
+
+
+def corrected_density_job(spark: SparkSession, root: str) -> DataFrame:
+    """Species-protocol densities after repairing entry faults; writes a record of every repair."""
+    out = new_output_dir(spark, "corrected_density_job")
+    return _corrections.corrected_density_job(read_counts(spark, root), out)
+
+
+def release_changes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the densities known at the end of 2020; returns what entries of that year changed."""
+    out = new_output_dir(spark, "density_releases")
+    return _releases.release_changes_job(read_counts(spark, root), out)
+
+
+def station_resemblance(spark: SparkSession, root: str) -> DataFrame:
+    """Dissimilarity of species composition between every two samples of a station."""
+    return _stations.station_resemblance(_species.species_density(read_counts(spark, root)))
+
+
+def bloom_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of successive visits at which a species blooms."""
+    return _stations.bloom_periods(_species.species_density(read_counts(spark, root)))
+
+
+def seasonal_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Each sample's total density against what is usual there in that calendar month."""
+    return _stations.seasonal_anomalies(_species.species_density(read_counts(spark, root)))
+
+
+def annual_trend_job(spark: SparkSession, root: str) -> DataFrame:
+    """Writes both sheets as one typed table; returns yearly means per station and category."""
+    record = stored(_trends.whole_record(read_counts(spark, root), read_legacy(spark, root)), "whole-record")
+    return _trends.annual_means(record, read_levels(spark, root))
 
 
 # ---------------------------------------------------------------- screened protocol

@@ -50,13 +50,6 @@ def taxon_counts(
     )
 
 
-def aliquot_totals(rows: DataFrame) -> DataFrame:
-    """Volume and cell sums per sample, species and aliquot."""
-    return rows.groupBy("site", "col_date", "sp_code", "al_n").agg(
-        strict_sum("vol_ml").alias("vol_sum"), strict_sum("total_n").alias("total_sum")
-    )
-
-
 def sum_all_columns(wide: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Strict sum of every non-key column per key."""
     rest = [c for c in wide.columns if c not in keys]

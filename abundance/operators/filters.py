@@ -92,13 +92,6 @@ def filter_quality(df: DataFrame, **params) -> DataFrame:
     return df.where(quality_condition(**params))
 
 
-def filter_not_null(df: DataFrame, *cols: str) -> DataFrame:
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & F.col(c).isNotNull()
-    return df.where(cond)
-
-
 def filter_sites(df: DataFrame, sites: str | Iterable[str]) -> DataFrame:
     """Keep rows of the named stations, matched exactly."""
     wanted = [sites] if isinstance(sites, str) else list(sites)

@@ -3,6 +3,7 @@ lookup transposition and ordered row numbering."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,6 +20,11 @@ def column_name(value) -> str:
     return NA_NAME if value is None else str(value)
 
 
+def plain_code(name: str) -> str:
+    """The code that a column stands for, without the number of a repeated listing."""
+    return re.sub(r"_[0-9]+$", "", name)
+
+
 def pivot_values(long: DataFrame, names_from: str, order_by: Sequence[Column] | None = None,
                  max_columns: int | None = None) -> list:
     """The distinct values of ``names_from`` in column order.

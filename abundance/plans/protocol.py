@@ -71,8 +71,8 @@ def typed_rows(counts: DataFrame) -> DataFrame:
 
     ``vol_ml`` is the volume text read as a decimal number, ``sp_code`` the
     code as text, ``total_n`` and ``al_n`` the whole-valued numbers as longs
-    (a fraction is not a count and reads as NULL).  Raw ``al`` is kept for
-    de-duplicating aliquot volumes.
+    (a fraction reads as NULL).  Raw ``total`` is kept for sums that include
+    fractions, raw ``al`` for de-duplicating aliquot volumes.
     """
     return counts.select(
         "site",
@@ -82,6 +82,7 @@ def typed_rows(counts: DataFrame) -> DataFrame:
         parse_decimal("vol").alias("vol_ml"),
         "tot_mag",
         code_text("sp_code").alias("sp_code"),
+        "total",
         whole_long("total").alias("total_n"),
         "al_notes",
         "set_date",

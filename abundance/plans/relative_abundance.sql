@@ -1,23 +1,6 @@
 -- Share of each species in its sample's total species-protocol density.
-WITH kept AS (
-  SELECT site, col_date, al, CASE WHEN regexp_full_match(trim(vol), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)') THEN TRY_CAST(trim(vol) AS DOUBLE) END AS vol_ml, CASE WHEN sp_code = round(sp_code) THEN CAST(TRY_CAST(sp_code AS BIGINT) AS VARCHAR) ELSE CAST(sp_code AS VARCHAR) END AS sp_code,
-         CASE WHEN total = round(total) THEN TRY_CAST(total AS BIGINT) END AS total_n
-  FROM cell_counts
-  WHERE vol IS NOT NULL AND vol <> '??' AND tot_mag IS NOT NULL AND tot_mag <> '400x'
-    AND al_notes = 0
-), bvols AS (
-  SELECT site, col_date, CASE WHEN count(vol_ml) = count(*) THEN sum(vol_ml) END AS tot_sam_vol
-  FROM (SELECT DISTINCT site, col_date, al, vol_ml FROM kept) d GROUP BY ALL
-), bcnts AS (
-  SELECT site, col_date, sp_code,
-         CAST(CASE WHEN count(total_n) = count(*) THEN sum(total_n) END AS BIGINT) AS sp_counts_sample
-  FROM kept GROUP BY ALL
-), species_density AS (
-  SELECT c.site, c.col_date, c.sp_code, c.sp_counts_sample, v.tot_sam_vol,
-         CASE WHEN c.sp_counts_sample IS NULL OR v.tot_sam_vol IS NULL THEN NULL WHEN v.tot_sam_vol <> 0 THEN c.sp_counts_sample / v.tot_sam_vol WHEN isnan(CAST(c.sp_counts_sample AS DOUBLE)) OR c.sp_counts_sample = 0 THEN 'nan'::DOUBLE WHEN c.sp_counts_sample > 0 THEN 'inf'::DOUBLE ELSE '-inf'::DOUBLE END AS density
-  FROM bcnts c LEFT JOIN bvols v
-    ON c.site IS NOT DISTINCT FROM v.site AND c.col_date IS NOT DISTINCT FROM v.col_date
-), tot AS (
+-- uses: species_density
+WITH tot AS (
   SELECT *, CASE WHEN count(density) OVER w = count(*) OVER w THEN sum(density) OVER w END AS total
   FROM species_density
   WINDOW w AS (PARTITION BY site, col_date)

@@ -27,10 +27,6 @@ def screened_rows(counts: DataFrame) -> DataFrame:
     )
 
 
-def screened_volume(counts: DataFrame) -> DataFrame:
-    return sample_volume(screened_rows(counts))
-
-
 def level_rows(rows: DataFrame, lookup: DataFrame, level: str) -> DataFrame:
     """Screened rows carrying the code of ``level``.
 
@@ -102,14 +98,6 @@ def all_level_long(counts: DataFrame, lookup: DataFrame) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-def all_level_density(counts: DataFrame, lookup: DataFrame) -> DataFrame:
-    """The three level densities in one long table tagged by ``level``."""
-    return all_level_long(counts, lookup).select(
-        "level", "site", year_month("col_date").alias("ym"), "code", "counts_sample",
-        "tot_sam_vol", "density",
-    )
-
-
 def sample_turnaround(counts: DataFrame) -> DataFrame:
     """Each distinct lab lag (days from collection to settling) of a screened
     sample, with the sample's examined volume."""

@@ -29,7 +29,7 @@ DENSITY_COLUMNS = [
 def species_rows(counts: DataFrame) -> DataFrame:
     """Typed rows kept by the species protocol."""
     return typed_rows(SPECIES.screen(counts)).select(
-        "site", "col_date", "al", "vol_ml", "sp_code", "total_n"
+        "site", "col_date", "al", "vol_ml", "sp_code", "total", "total_n"
     )
 
 
@@ -61,9 +61,9 @@ def species_density(counts: DataFrame) -> DataFrame:
 
     Two aggregations over the same kept rows (cells per sample and species;
     volume per sample over distinct aliquot volumes) and one join on the
-    sample.
+    sample.  Fractions of cells count too.
     """
     rows = species_rows(counts)
-    joined = attach_sample_volume(taxon_counts(rows), sample_volume(rows))
+    joined = attach_sample_volume(taxon_counts(rows, total="total"), sample_volume(rows))
     dens = joined.withColumn("density", ieee_divide("sp_counts_sample", "tot_sam_vol"))
     return label_density(dens).select(*DENSITY_COLUMNS)

@@ -8,7 +8,7 @@ import tempfile
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -39,6 +39,17 @@ def new_output_dir(spark: SparkSession, label: str) -> str:
     return os.path.join(shared_dir(spark), "runs", f"{label}-{uuid.uuid4().hex[:12]}")
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to the cluster's shared folder and read back.
+
+    This computes ``df`` once, cuts its lineage and survives lost executors.
+    Later steps read only the columns that they need.
+    """
+    path = new_output_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 _SHIPPED: set[tuple[str, str]] = set()
 
 

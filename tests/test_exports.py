@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from abundance.plans import diversity, matrices
-from abundance.sources.export import export_long_csv, export_matrix_csv, export_tags_csv
+from abundance.sources.export import export_long_csv, export_tags_csv, write_matrix_csv
 from tests.fixture import counts_df, groups_df, lookup_df
 
 
@@ -33,9 +33,9 @@ def test_long_csv_round_trip(spark):
 
 
 def test_matrix_and_tags_csv(spark):
-    m = matrices.species_matrix(counts_df(spark), on_collision="raise")
+    m = matrices.screened_matrix_text(counts_df(spark), lookup_df(spark), "genus")
     path = os.path.join(_dir(), "matrix")
-    export_matrix_csv(m, path, [F.col("site"), F.col("ym")])
+    write_matrix_csv(m, path)
     lines = open([os.path.join(path, f) for f in sorted(os.listdir(path))
                   if f.endswith(".csv")][0]).read().splitlines()
     assert lines[0].startswith('"row_index","site","ym"')

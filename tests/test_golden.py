@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from abundance.operators.quality import find_duplicates
-from abundance.plans import diversity, matrices, screened, species
+from abundance.plans import diversity, jobs, matrices, screened, species
 from tests.fixture import ROWS, LOOKUP, change, counts_df, groups_df, levels_df, lookup_df
 
 
@@ -141,11 +141,11 @@ def test_edge_cases(spark, edit, expected):
     assert c == [exp_c]
 
 
-def test_fractional_count_is_not_a_count(spark):
-    """A count of 4.5 cells is a typing error: the protocol sums go missing
-    rather than silently truncating it."""
+def test_fractions_of_cells(spark):
+    """The species protocol counts fractions.  The screened protocol's sums are
+    whole numbers, so they go missing rather than silently lose the fraction."""
     a, b, c = _lm_jan_1001(spark, change(ROWS, 0, total=4.5))
-    assert b == [None] and c == [None]
+    assert b == [10.5] and c == [None]
 
 
 def test_repeated_row(spark):
@@ -183,7 +183,7 @@ def test_repeated_lookup_code(spark):
     check = screened.level_consistency_check(c, lookup_df(spark, lookup)).collect()
     assert not all(r.consistent for r in check)
     with pytest.raises(Exception, match="more than once"):
-        matrices.species_tags(levels_df(spark, lookup)).collect()
+        matrices.species_tags(levels_df(spark, lookup), on_repeat="raise").collect()
 
 
 def test_month_collision(spark):
@@ -196,18 +196,18 @@ def test_month_collision(spark):
     assert cell == [[16.0, 5.0]]
 
 
-def test_species_run_refuses_ambiguous_outputs(spark):
-    import tempfile
-
-    from abundance.plans import jobs
-
-    out = tempfile.mkdtemp(prefix="abundance-run-")
-    collide = ROWS + [("LM", ROWS[0][1].replace(day=29), 1.0, "1", "200x", 1001.0, 5.0, 0.0, 0.0)]
-    with pytest.raises(Exception, match="more than one value"):
-        jobs.species_density_job(counts_df(spark, collide), levels_df(spark), out + "/a")
-    with pytest.raises(Exception, match="more than once"):
-        jobs.species_density_job(counts_df(spark), levels_df(spark, LOOKUP + [LOOKUP[1]]),
-                                 out + "/b")
-    dens = jobs.species_density_job(counts_df(spark, collide), levels_df(spark), out + "/c",
-                                    on_collision="list")
-    assert dens.count() == 9
+def test_species_run_keeps_and_reports_everything(spark, tmp_path):
+    """A second January sample of a species, and a lookup that lists code 1002 twice."""
+    out = str(tmp_path / "run")
+    twice = ROWS + [("LM", ROWS[0][1].replace(day=29), 1.0, "1", "200x", 1001.0, 5.0, 0.0, 0.0)]
+    levels = levels_df(spark, LOOKUP + [(1002.0, "Taxon b2", *LOOKUP[1][2:])])
+    assert jobs.species_density_job(counts_df(spark, twice), levels, out).count() == 9
+    matrix = {(r.site, r.ym): r["1001"] for r in spark.read.csv(
+        f"{out}/densities_species_csv", header=True, ignoreTrailingWhiteSpace=False).collect()}
+    assert matrix["LM", "2019-Jan"] == "c(16.0, 5.0)" and matrix["GR", "2019-Jan"] == " "
+    tags = [tuple(r) for r in spark.read.csv(f"{out}/tags_csv").collect()]
+    assert tags[0] == ("1001", "1002", "1002", "2001", "3001", "4001")
+    assert tags[1] == ("Taxon a", "Taxon b", "Taxon b2", "Taxon c", "Taxon d", "Taxon e") and len(tags) == 4
+    several = [r.asDict() for r in spark.read.parquet(f"{out}/cells_with_several_densities").collect()]
+    assert [(r["site"], r["ym"], r["sp_code"], r["n_densities"]) for r in several] == [("LM", "2019-Jan", "1001", 2)]
+    assert [tuple(r) for r in spark.read.parquet(f"{out}/repeated_tag_codes").collect()] == [("1002", 2)]
