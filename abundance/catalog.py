@@ -33,7 +33,6 @@ from abundance.plans import screened as _screened
 from abundance.plans import species as _species
 from abundance.plans import stations as _stations
 from abundance.plans import trends as _trends
-from abundance.plans.protocol import typed_rows
 from abundance.session import new_output_dir, stored
 from abundance.sources import export as _export
 from abundance.sources import landing as _landing
@@ -224,15 +223,15 @@ def transpose_with_header(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sum_all_columns(spark: SparkSession, root: str) -> DataFrame:
-    """Per-aliquot genus tallies of screened counts widened to one column per
-    genus, then every genus column summed per sample (strictly)."""
+    """Per-aliquot genus tallies of screened counts summed per sample, one column per
+    genus.  An aliquot without the genus makes the sum missing."""
     counts, lookup = read_counts(spark, root), read_lookup(spark, root)
     rows = _screened.level_rows(_screened.screened_rows(counts), lookup, "genus")
     per_aliquot = rows.groupBy("site", "col_date", "al", "genus_code").agg(
         strict_sum("total_n").alias("cells")
     )
-    wide = _reshape.pivot_wider(per_aliquot, ["site", "col_date", "al"], "genus_code", "cells")
-    return _sum_all_columns(wide.drop("al"), ["site", "col_date"])
+    sums = _sum_all_columns(per_aliquot, ["site", "col_date"], "al", "genus_code", "cells")
+    return _reshape.pivot_wider(sums, ["site", "col_date"], "genus_code", "cells")
 
 
 # ---------------------------------------------------------------- diversity protocol
@@ -286,16 +285,8 @@ def fill_zero(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pivot_longer(spark: SparkSession, root: str) -> DataFrame:
-    """Diversity tallies per sample widened to one column per code, then
-    lengthened back, keeping the NULL cells of absent codes."""
-    counts = read_counts(spark, root)
-    rows = typed_rows(counts.where(F.col("al_notes").isin(0.0, 2.0)))
-    per_code = rows.groupBy("site", "col_date", "sp_code").agg(strict_sum("total_n").alias("t"))
-    wide = _reshape.pivot_wider(per_code, ["site", "col_date"], "sp_code", "t")
-    long = _reshape.pivot_longer(wide, ["site", "col_date"], "sp_code", "total_count")
-    code = F.when(F.col("sp_code") != F.lit(_reshape.NA_NAME), F.col("sp_code"))
-    return long.select("site", "col_date", code.alias("sp_code"),
-                       F.col("total_count").cast("long"))
+    """Diversity tallies with a row for every sample and code, NULL where the sample lacks the code."""
+    return _diversity.tallies_of_every_code(read_counts(spark, root))
 
 
 # ---------------------------------------------------------------- analyses

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from abundance.functions import nan_to_null, strict_sum
+from abundance.operators.joins import null_safe_join
 
 SAMPLE = ["site", "col_date"]
 
@@ -50,10 +51,17 @@ def taxon_counts(
     )
 
 
-def sum_all_columns(wide: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Strict sum of every non-key column per key."""
-    rest = [c for c in wide.columns if c not in keys]
-    return wide.groupBy(*keys).agg(*[strict_sum(F.col(f"`{c}`")).alias(c) for c in rest])
+def sum_all_columns(cells: DataFrame, keys: Sequence[str], part: str, name: str, value: str) -> DataFrame:
+    """What summing every column of a wide table gives, in long form.
+
+    ``cells`` has at most one row for each ``keys``, ``part`` and ``name``, where the wide
+    table would have a row for each ``keys`` and ``part`` and a column for each ``name``.
+    A part without a cell leaves a blank there, and one blank makes the sum missing.
+    """
+    n_parts = cells.select(*keys, part).distinct().groupBy(*keys).agg(F.count("*").alias("__parts"))
+    sums = cells.groupBy(*keys, name).agg(F.sum(value).alias(value), F.count(value).alias("__cells"))
+    whole = F.when(F.col("__cells") == F.col("__parts"), F.col(value))
+    return null_safe_join(sums, n_parts, keys).select(*keys, name, whole.alias(value))
 
 
 def mean_sd(value: Column | str) -> list[Column]:

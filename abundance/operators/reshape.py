@@ -99,24 +99,32 @@ def spread(cells: DataFrame, ids: Sequence[str], name_col: str, value_col: str,
            order_col: str | None = None) -> DataFrame:
     """Cells with at most one row per (``ids``, name) to one column per name.
 
-    Each output row gathers its own cells into a map (bounded by the number
-    of columns) and the columns are read from it in one projection, instead
-    of one aggregate per column.  ``order_col`` keeps the smallest value of
-    that cell column per row, under the same name.
+    Each name has a place.  A row gathers its cells by place, fills the gaps between
+    them with NULL, and columns read the resulting array at their place.  So the
+    work per row grows with its columns, not with their square.  ``order_col`` keeps
+    the smallest value of that cell column per row, under the same name.
     """
     extra = [F.min(order_col).alias(order_col)] if order_col else []
-    rows = cells.groupBy(*ids).agg(
-        F.map_from_entries(F.collect_list(F.struct(F.col(name_col), F.col(value_col))))
-        .alias("__cells"),
-        *extra,
-    )
+    places = cells.sparkSession.range(1).select(
+        F.posexplode(F.array(*[F.lit(n) for n in names]).cast("array<string>")).alias("__place", "__column"))
+    placed = cells.join(places, F.col(name_col) == F.col("__column"), "left")
+    entry = F.when(F.col("__place").isNotNull(), F.struct(F.col("__place").alias("place"), F.col(value_col).alias("value")))
+    rows = placed.groupBy(*ids).agg(
+        F.array_sort(F.collect_list(entry), lambda a, b: a["place"] - b["place"]).alias("__cells"), *extra)
+    missing = F.lit(None).cast(cells.schema[value_col].dataType)
+
+    def with_gap(cell, i):
+        before = F.coalesce(F.get("__cells", i - 1)["place"], F.lit(-1))
+        return F.concat(F.array_repeat(missing, cell["place"] - before - 1), F.array(cell["value"]))
+
+    keep = [F.col(f"`{c}`") for c in ids] + ([F.col(order_col)] if order_col else [])
+    whole = rows.select(*keep, F.flatten(F.transform("__cells", with_gap)).alias("__row"))
 
-    def cell(n):
-        c = F.col("__cells")[F.lit(n)]
+    def cell(i, n):
+        c = F.get("__row", F.lit(i))
         return (F.coalesce(c, F.lit(fill)) if fill is not None else c).alias(n)
 
-    keep = [F.col(f"`{c}`") for c in ids] + ([F.col(order_col)] if order_col else [])
-    return rows.select(*keep, *[cell(n) for n in names])
+    return whole.select(*keep, *[cell(i, n) for i, n in enumerate(names)])
 
 
 def fill_zero(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from abundance.operators.aggregates import sum_all_columns
 from abundance.operators.complete import complete_samples
 from abundance.operators.reshape import (
     fill_blank,
@@ -62,11 +63,33 @@ def test_with_position_is_dense_and_ordered(spark):
     assert all(r.pos == r.k + 1 for r in numbered)
 
 
-def test_complete_samples_both_paths(spark):
-    samples = spark.createDataFrame([("A",), ("B",)], "s string")
-    taxa = spark.createDataFrame([("x",), ("y",), (None,)], "t string")
-    inline = complete_samples(samples, taxa, "t")
-    bucketed = complete_samples(samples, taxa, "t", max_inline=1, buckets=4)
-    want = sorted([(s, t) for s in "AB" for t in ("x", "y", None)], key=str)
-    assert sorted([tuple(r) for r in inline.collect()], key=str) == want
-    assert sorted([tuple(r) for r in bucketed.collect()], key=str) == want
+def test_complete_samples(spark):
+    samples = spark.createDataFrame([("A",), ("B",), (None,)], "s string")
+    taxa = spark.createDataFrame([("x",), ("y",), (None,), ("x",)], "t string")
+    want = sorted([(s, t) for s in ("A", "B", None) for t in ("x", "y", None)], key=str)
+    for size in (1000, 1):
+        assert sorted(map(tuple, complete_samples(samples, taxa, "t", size).collect()), key=str) == want
+
+
+def test_complete_samples_with_very_many_taxa(spark):
+    taxa = spark.range(25_000).select(F.col("id").cast("string").alias("t"))
+    grid = complete_samples(spark.range(7).withColumnRenamed("id", "s"), taxa, "t")
+    assert grid.count() == grid.distinct().count() == 7 * 25_000
+    assert complete_samples(spark.range(7), taxa.limit(0), "t").count() == 0
+
+
+def test_pivot_wider_fills_gaps_anywhere(spark):
+    long = spark.createDataFrame([(1, "b", 1.0), (1, "e", 2.0), (2, "a", 3.0), (2, "f", 4.0), (3, "x", 5.0)],
+                                 "row int, name string, v double")
+    wide = pivot_wider(long, ["row"], "name", "v", values=list("abcdef"))
+    assert sorted(map(tuple, wide.collect())) == [
+        (1, None, 1.0, None, None, 2.0, None), (2, 3.0, None, None, None, None, 4.0), (3, *[None] * 6)]
+
+
+def test_sum_all_columns_misses_blanks(spark):
+    """Aliquot 2 of sample A has no genus y, and one of its x cells in sample B is blank."""
+    cells = spark.createDataFrame(
+        [("A", 1, "x", 1), ("A", 2, "x", 2), ("A", 1, "y", 5), ("B", 1, "x", 3), ("B", None, "x", None), ("B", None, "y", 1),
+         ("B", 1, "y", 1), (None, 1, "x", 4)], "s string, al int, g string, n long")
+    got = sum_all_columns(cells, ["s"], "al", "g", "n").collect()
+    assert {(r.s, r.g): r.n for r in got} == {("A", "x"): 3, ("A", "y"): None, ("B", "x"): None, ("B", "y"): 2, (None, "x"): 4}
