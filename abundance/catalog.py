@@ -27,7 +27,11 @@ from abundance.plans import analysis as _analysis
 from abundance.plans import corrections as _corrections
 from abundance.plans import diversity as _diversity
 from abundance.plans import jobs as _jobs
+from abundance.plans import laboratory as _laboratory
 from abundance.plans import matrices as _matrices
+from abundance.plans import occurrences as _occurrences
+from abundance.plans import ordination as _ordination
+from abundance.plans import outlook as _outlook
 from abundance.plans import releases as _releases
 from abundance.plans import screened as _screened
 from abundance.plans import species as _species
@@ -114,6 +118,42 @@ def annual_trend_job(spark: SparkSession, root: str) -> DataFrame:
     return _trends.annual_means(record, read_levels(spark, root))
 
 
+def seasonal_trend_test(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each species' density at a station rises or falls over the years."""
+    return _trends.seasonal_trend_test(_species.species_density(read_counts(spark, root)))
+
+
+def community_ordination(spark: SparkSession, root: str) -> DataFrame:
+    """Samples on the two main axes of difference in composition; writes the species' weights."""
+    out = new_output_dir(spark, "community_ordination")
+    return _ordination.community_ordination(_species.species_density(read_counts(spark, root)), out)
+
+
+def bloom_outlook_job(spark: SparkSession, root: str) -> DataFrame:
+    """The chance that the next visit finds a bloom; writes the learned model and its error."""
+    out = new_output_dir(spark, "bloom_outlook_job")
+    return _outlook.bloom_outlook_job(_species.species_density(read_counts(spark, root)), out)
+
+
+def occurrence_archive_job(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the counts as a Darwin Core archive; returns its occurrences."""
+    out = new_output_dir(spark, "occurrence_archive_job")
+    return _occurrences.occurrence_archive_job(read_counts(spark, root), read_levels(spark, root), out)
+
+
+# ---------------------------------------------------------------- laboratory
+
+
+def aliquot_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the counts of a sample's aliquots differ by more than chance allows."""
+    return _laboratory.aliquot_agreement(read_counts(spark, root))
+
+
+def lab_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Samples that came in, were identified and were still waiting, month by month."""
+    return _laboratory.lab_backlog(read_counts(spark, root))
+
+
 # ---------------------------------------------------------------- screened protocol
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from abundance.functions import code_text, ieee_divide, parse_decimal, strict_sum
 from abundance.operators.aggregates import SAMPLE, sample_volume
 from abundance.operators.joins import attach_sample_volume, null_safe_join
+from abundance.plans.stations import finite
 from abundance.sources.landing import land_legacy
 from abundance.sources.lookups import from_taxa_levels
 
@@ -49,3 +50,59 @@ def annual_means(record: DataFrame, levels: DataFrame) -> DataFrame:
     return null_safe_join(sums, n_samples, ["site", "year"]).select(
         "site", "year", "hi_lvl_code", "n_samples",
         ieee_divide(F.coalesce("sum", F.lit(0.0)), counted).alias("mean_density"))
+
+
+def monthly_means(dens: DataFrame) -> DataFrame:
+    """``density`` of each species in every month in which its station was sampled.
+
+    The mean is over the station's dates in that month, 0 for dates without the species.
+    It is NULL in months in which one of them is missing or not finite.
+    """
+    rows = dens.where(F.col("site").isNotNull() & F.col("col_date").isNotNull() & F.col("sp_code").isNotNull()).select(
+        "site", "sp_code", "col_date", "density", F.year("col_date").alias("year"), F.month("col_date").alias("month"))
+    # A station's months travel as one array, bounded by the calendar.
+    months = rows.select("site", "year", "month", "col_date").distinct().groupBy("site", "year", "month").agg(
+        F.count("*").alias("n_dates")).groupBy("site").agg(F.collect_list(F.struct("year", "month", "n_dates")).alias("months"))
+    sums = rows.groupBy("site", "sp_code", "year", "month").agg(
+        F.sum("density").alias("sum"), F.bool_and(finite()).alias("known"))
+    every = sums.select("site", "sp_code").distinct().join(months, "site").select("site", "sp_code", F.inline("months"))
+    return every.join(sums, ["site", "sp_code", "year", "month"], "left").select(
+        "site", "sp_code", "year", "month",
+        F.when(F.coalesce("known", F.lit(True)), F.coalesce("sum", F.lit(0.0)) / F.col("n_dates")).alias("density"))
+
+
+def seasonal_trend_test(dens: DataFrame) -> DataFrame:
+    """Seasonal Kendall test: does a species' density at a station rise or fall over the years?
+
+    Only equal calendar months of different years are compared.  ``score`` counts rising
+    less falling pairs, ``slope`` is the median change per year, and ``z`` is the score in
+    standard deviations, moved by one towards 0.
+    """
+    # Nine digits tell values apart; beyond them lies rounding.
+    size = F.pow(F.lit(10.0), F.floor(F.log10("density")) - 8)
+    means = monthly_means(dens).withColumn(
+        "place", F.when(F.col("density") > 0, F.round(F.col("density") / size) * size).otherwise(F.col("density")))
+    series = means.groupBy("site", "sp_code", "month").agg(
+        F.collect_list(F.when(F.col("density").isNotNull(), F.struct("year", "density", "place"))).alias("years"))
+    # Pairs are made within one station's month, so their number is bounded by the calendar.
+    pairs = F.flatten(F.transform("years", lambda a: F.transform(
+        F.filter("years", lambda b: b["year"] > a["year"]),
+        lambda b: F.struct(F.signum(b["place"] - a["place"]).alias("sign"),
+                           ((b["density"] - a["density"]) / (b["year"] - a["year"])).alias("slope")))))
+    per_month = series.withColumn("pairs", pairs)
+
+    def spread(n):
+        return n * (n - 1) * (2 * n + 5)
+
+    ties = F.aggregate(F.array_distinct(F.col("years.place")), F.lit(0), lambda acc, x: acc + spread(
+        F.size(F.filter("years", lambda y: y["place"] == x))))
+    variance = (spread(F.size("years")) - ties) / 18
+    out = per_month.groupBy("site", "sp_code").agg(
+        F.sum(F.size("pairs")).alias("n_pairs"),
+        F.sum(F.aggregate("pairs", F.lit(0.0), lambda acc, p: acc + p["sign"])).cast("long").alias("score"),
+        F.sort_array(F.flatten(F.collect_list("pairs.slope"))).alias("slopes"), F.sum(variance).alias("variance"))
+    n, score = F.size("slopes"), F.col("score")
+    median = (F.get("slopes", F.floor((n - 1) / 2).cast("int")) + F.get("slopes", F.floor(n / 2).cast("int"))) / 2
+    return out.select(
+        "site", "sp_code", "n_pairs", "score", F.when(n > 0, median).alias("slope"),
+        F.when(F.col("variance") > 0, (score - F.signum(score)) / F.sqrt("variance")).alias("z"))
