@@ -8,12 +8,14 @@ NAMES: dict[str, tuple[str, ...]] = {
     "Apache-2.0": ("Apache License, Version 2.0", "Apache 2.0 License"),
     "BSD-2-Clause": ("BSD 2-Clause License", "Simplified BSD License"),
     "BSD-3-Clause": ("BSD 3-Clause License", "New BSD License"),
+    "CC0-1.0": ("CC0 1.0 Universal",),
     "CC-BY-4.0": ("CC BY 4.0", "Creative Commons Attribution 4.0 International License"),
     "CC-BY-NC-4.0": ("CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"),
     "CC-BY-SA-4.0": ("CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"),
     "GPL-2.0": ("GNU General Public License, version 2", "GPL v2"),
     "GPL-3.0": ("GNU General Public License, version 3", "GPL v3"),
     "ISC": ("ISC License",),
+    "LGPL-2.1": ("GNU Lesser General Public License, version 2.1", "LGPL v2.1"),
     "LGPL-3.0": ("GNU Lesser General Public License, version 3", "LGPL v3"),
     "MIT": ("MIT License",),
     "MPL-2.0": ("Mozilla Public License, version 2.0", "MPL 2.0"),
@@ -63,6 +65,13 @@ DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVI
 BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT
 (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE
 POSSIBILITY OF SUCH DAMAGE.""",
+    "GPL-1.0": """
+This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public
+License as published by the Free Software Foundation; either version 1, or (at your option) any later version. This
+program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty
+of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more details. You should
+have received a copy of the GNU General Public License along with this program; if not, write to the Free Software
+Foundation, Inc., 51 Franklin Street, Fifth Floor, Boston MA 02110-1301 USA""",
     "GPL-2.0": """
 This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public
 License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later
@@ -85,6 +94,20 @@ IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR
 INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN
 AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR
 PERFORMANCE OF THIS SOFTWARE.""",
+    "LGPL-2.0": """
+This library is free software; you can redistribute it and/or modify it under the terms of the GNU Library General
+Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any
+later version. This library is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even
+the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU Library General Public License
+for more details. You should have received a copy of the GNU Library General Public License along with this library; if
+not, write to the Free Software Foundation, Inc., 51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA""",
+    "LGPL-2.1": """
+This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General
+Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any
+later version. This library is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even
+the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU Lesser General Public License
+for more details. You should have received a copy of the GNU Lesser General Public License along with this library; if
+not, write to the Free Software Foundation, Inc., 51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA""",
     "LGPL-3.0": """
 This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General
 Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any
@@ -110,6 +133,47 @@ distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.""
 
 #: How the full texts of licences begin, without copyright statements.
 OPENINGS: dict[str, str] = {
+    "Artistic-1.0": """
+The "Artistic License" Preamble The intent of this document is to state the conditions under which a Package may be
+copied, such that the Copyright Holder maintains some semblance of artistic control over the development of the package,
+while giving the users of the package the right to use and distribute the Package in a more-or-less customary fashion,
+plus the right to make reasonable modifications.""",
+    "CC0-1.0": """
+Creative Commons Legal Code CC0 1.0 Universal CREATIVE COMMONS CORPORATION IS NOT A LAW FIRM AND DOES NOT PROVIDE
+LEGAL SERVICES. DISTRIBUTION OF THIS DOCUMENT DOES NOT CREATE AN ATTORNEY-CLIENT RELATIONSHIP. CREATIVE COMMONS PROVIDES
+THIS INFORMATION ON AN "AS-IS" BASIS. CREATIVE COMMONS MAKES NO WARRANTIES REGARDING THE USE OF THIS DOCUMENT OR THE
+INFORMATION OR WORKS PROVIDED HEREUNDER, AND DISCLAIMS LIABILITY FOR DAMAGES RESULTING FROM THE USE OF THIS DOCUMENT OR
+THE INFORMATION OR WORKS PROVIDED HEREUNDER.""",
+    "GFDL-1.2": """
+GNU Free Documentation License Version 1.2, November 2002 Everyone is permitted to copy and distribute verbatim copies
+of this license document, but changing it is not allowed.""",
+    "GFDL-1.3": """
+GNU Free Documentation License Version 1.3, 3 November 2008 Everyone is permitted to copy and distribute verbatim copies
+of this license document, but changing it is not allowed.""",
+    "GPL-1.0": """
+GNU GENERAL PUBLIC LICENSE Version 1, February 1989 51 Franklin St, Fifth Floor, Boston, MA 02110-1301 USA Everyone is
+permitted to copy and distribute verbatim copies of this license document, but changing it is not allowed. Preamble The
+license agreements of most software companies try to keep users at the mercy of those companies. By contrast, our
+General Public License is intended to guarantee your freedom to share and change free software--to make sure the
+software is free for all its users. The General Public License applies to the Free Software Foundation's software and
+to any other program whose authors commit to using it. You can use it for your programs, too.""",
+    "LGPL-2.0": """
+GNU LIBRARY GENERAL PUBLIC LICENSE Version 2, June 1991 51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA
+Everyone is permitted to copy and distribute verbatim copies of this license document, but changing it is not allowed.
+[This is the first released version of the library GPL. It is numbered 2 because it goes with version 2 of the ordinary
+GPL.] Preamble The licenses for most software are designed to take away your freedom to share and change it. By
+contrast, the GNU General Public Licenses are intended to guarantee your freedom to share and change free software--to
+make sure the software is free for all its users.""",
+    "LGPL-2.1": """
+GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999 51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA
+Everyone is permitted to copy and distribute verbatim copies of this license document, but changing it is not allowed.
+[This is the first released version of the Lesser GPL. It also counts as the successor of the GNU Library Public
+License, version 2, hence the version number 2.1.] Preamble The licenses for most software are designed to take away
+your freedom to share and change it. By contrast, the GNU General Public Licenses are intended to guarantee your freedom
+to share and change free software--to make sure the software is free for all its users.""",
+    "MPL-1.1": """
+MOZILLA PUBLIC LICENSE Version 1.1 --------------- 1. Definitions. 1.0.1. "Commercial Use" means distribution or
+otherwise making the Covered Code available to a third party.""",
     "Apache-2.0": """
 Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ TERMS AND CONDITIONS FOR USE, REPRODUCTION,
 AND DISTRIBUTION 1. Definitions. "License" shall mean the terms and conditions for use, reproduction, and distribution
@@ -142,3 +206,14 @@ def licence_templates() -> list[tuple[str, str]]:
     declared = [(licence, f"{words} {article}{name}") for licence, names in NAMES.items() for name in names
                 for words in DECLARATIONS for article in ("the ", "")]
     return declared + list(NOTICES.items()) + list(OPENINGS.items())
+
+
+#: Words that most English texts hold, so they tell nothing about a licence.
+COMMON_WORDS = (
+    "a", "all", "an", "and", "any", "are", "as", "at", "be", "but", "by", "can", "conditions", "copies", "copy",
+    "definitions", "each", "following", "for", "free", "freedom", "from", "general", "have", "if", "in", "including",
+    "is", "it", "its", "later", "legal", "limited", "make", "may", "more", "most", "new", "not", "of", "on", "or",
+    "other", "product", "project", "provided", "public", "purpose", "see", "should", "source", "such", "that", "the",
+    "these", "third", "this", "to", "too", "under", "use", "version", "which", "will", "with", "without", "work",
+    "written", "you", "your",
+)

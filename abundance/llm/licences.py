@@ -9,7 +9,8 @@ A coefficient of ``t`` bounds the sizes: neither side can have more than
 ``(2 - t) / t`` times the bigrams of the other.  So passages that are too long
 or short for every template are dropped before they are cut into words, and those
 with too few bigrams of any template before they meet one.  The rest
-meet the templates of fitting size only.
+meet the templates of fitting size only.  Texts without any word of a small set, which
+no similar passage can lack altogether (``cue_words``), aren't cut into passages at all.
 
 A run gets more similar without a first or last paragraph of which less than ``t / 2``
 is in the template.  So only runs between more familiar paragraphs are compared.
@@ -20,10 +21,13 @@ name is reported.  Rows with the same key and text are one document.
 
 from __future__ import annotations
 
+import math
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from abundance.llm.licence_templates import licence_templates
+from abundance.llm.licence_templates import COMMON_WORDS, licence_templates
 from abundance.llm.tables import read_table, row_identity
 
 MIN_SIMILARITY = 0.85
@@ -85,6 +89,33 @@ def normal_passages(docs: DataFrame, text: str, longest: int, vocabulary: list[i
     return single.union(runs.select(*others, "passage"))
 
 
+def cue_words(templates: list[str], share: float) -> list[str]:
+    """Words of which every passage that is similar to a template has one at least.
+
+    A similar passage has at least ``share`` of the template's bigrams.  So words that
+    stand in more of them than it can lack are enough.  Few and telling words are chosen.
+    """
+    bigrams_left, needed = [], []
+    for words in (t.split(" ") for t in templates):
+        pairs = list(zip(words, words[1:]))
+        bigrams_left.append(pairs)
+        needed.append(len(pairs) - math.ceil(share * len(pairs) - 1e-9) + 1)
+    cues: list[str] = []
+    while any(n > 0 for n in needed):
+        gains: Counter[str] = Counter()
+        for pairs, n in zip(bigrams_left, needed):
+            if n > 0:
+                found = Counter(w for pair in pairs for w in set(pair))
+                gains.update({w: min(k, n) for w, k in found.items()})
+        best = max(gains, key=lambda w: (w.isalpha() and w not in COMMON_WORDS, gains[w], w))
+        cues.append(best)
+        for i, pairs in enumerate(bigrams_left):
+            rest = [p for p in pairs if best not in p]
+            needed[i] -= len(pairs) - len(rest)
+            bigrams_left[i] = rest
+    return cues
+
+
 def n_bigrams(passage: Column) -> Column:
     return F.length(passage) - F.length(F.replace(passage, F.lit(" "), F.lit("")))
 
@@ -111,14 +142,17 @@ def find_licences(docs: DataFrame, templates: list[tuple[str, str]], key: str =
     share = min_similarity / (2 - min_similarity)  # the smaller side has at least this share of the larger one's bigrams
     whole = spark.createDataFrame(templates, "licence string, text string").select(
         "licence", template_text("text").alias("passage"))
-    known = whole.select("licence", bigrams(F.col("passage")).alias("hashes")).where("size(hashes) > 0").distinct().collect()
+    known = whole.select("licence", "passage", bigrams(F.col("passage")).alias("hashes")).where("size(hashes) > 0").distinct().collect()
+    cues = cue_words([row.passage for row in known], share)
     vocabulary = sorted({h for row in known for h in row.hashes})
     sizes = [len(row.hashes) for row in known] or [0]
-    by_size = spark.createDataFrame(known, "licence string, hashes array<long>").select(
+    by_size = spark.createDataFrame([(r.licence, r.hashes) for r in known], "licence string, hashes array<long>").select(
         "licence", numbered(F.col("hashes")).alias("template"),
         F.explode(F.sequence(F.ceil(F.size("hashes") * share - 1e-9), F.floor(F.size("hashes") / share + 1e-9))).alias("n"))
 
-    passages = normal_passages(docs.select(*row_identity(key, text), F.col(text).alias("text")), "text",
+    # Most texts have none of these words, and are done.
+    hopeful = docs.where(F.lower(text).rlike(rf"(?<![\p{{L}}\p{{N}}])({'|'.join(cues)})(?![\p{{L}}\p{{N}}])"))
+    passages = normal_passages(hopeful.select(*row_identity(key, text), F.col(text).alias("text")), "text",
                                int(max(sizes) / share + 1e-9), vocabulary, min_similarity / 2).select(
         "_key", "_text", "passage", n_bigrams(F.col("passage")).cast("long").alias("n")).where(
         (F.col("n") > 0) & F.col("n").between(min(sizes) * share - 1e-9, max(sizes) / share + 1e-9))

@@ -1,8 +1,11 @@
+import os
 import re
 from collections import Counter
 
+import pytest
+
 from abundance.llm.licence_templates import NOTICES, OPENINGS, licence_templates
-from abundance.llm.licences import find_licences
+from abundance.llm.licences import cue_words, find_licences
 
 
 def words(text):
@@ -79,10 +82,39 @@ def test_notices_and_declarations_inside_longer_texts(spark):
 
 
 def test_notices_and_full_texts_of_each_licence(spark):
-    assert set(NOTICES) == {"AGPL-3.0", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "ISC", "LGPL-3.0",
-                            "MIT", "MPL-2.0"}
+    assert set(NOTICES) == {"AGPL-3.0", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-1.0", "GPL-2.0", "GPL-3.0", "ISC",
+                            "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "MIT", "MPL-2.0"}
     texts = [*NOTICES.items(), *OPENINGS.items()]
     docs = spark.createDataFrame([(i, f"Words before it.\n\n{t.strip()}\n\nThe text goes on with other words.")
                                   for i, (_, t) in enumerate(texts)], "doc_id long, text string")
     found = find_licences(docs, licence_templates()).where("similarity = 1").collect()
     assert {(i, licence) for i, (licence, _) in enumerate(texts)} <= {(r._key, r.licence) for r in found}
+
+
+def test_no_similar_passage_lacks_all_cue_words():
+    """Takes out as many bigrams as a similar passage can lack, those with cue words first."""
+    templates = [" ".join(words(t)) for _, t in licence_templates()]
+    share = 0.85 / 1.15
+    cues = set(cue_words(templates, share))
+    assert not cues & {"the", "under", "of", "version"}
+    for template in templates:
+        pairs = list(zip(template.split(), template.split()[1:]))
+        without = [p for p in pairs if not cues & set(p)]
+        assert 2 * len(without) / (len(pairs) + len(without)) < 0.85
+
+
+FILES = {"Apache-2.0": "Apache-2.0", "Artistic": "Artistic-1.0", "CC0-1.0": "CC0-1.0", "GFDL-1.2": "GFDL-1.2",
+         "GFDL-1.3": "GFDL-1.3", "GPL-1": "GPL-1.0", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-2": "LGPL-2.0",
+         "LGPL-2.1": "LGPL-2.1", "LGPL-3": "LGPL-3.0", "MPL-1.1": "MPL-1.1", "MPL-2.0": "MPL-2.0"}
+
+
+def test_full_texts_of_this_machine_are_reported_as_themselves(spark):
+    found = [(f, open(os.path.join("/usr/share/common-licenses", f)).read()) for f in FILES
+             if os.path.exists(os.path.join("/usr/share/common-licenses", f))]
+    if not found:
+        pytest.skip("no licence texts on this machine")
+    docs = spark.createDataFrame(found, "doc_id string, text string")
+    best = {}
+    for r in find_licences(docs, licence_templates()).orderBy("similarity").collect():
+        best[r._key] = r.licence
+    assert best == {f: FILES[f] for f, _ in found}
