@@ -145,8 +145,9 @@ THIS INFORMATION ON AN "AS-IS" BASIS. CREATIVE COMMONS MAKES NO WARRANTIES REGAR
 INFORMATION OR WORKS PROVIDED HEREUNDER, AND DISCLAIMS LIABILITY FOR DAMAGES RESULTING FROM THE USE OF THIS DOCUMENT OR
 THE INFORMATION OR WORKS PROVIDED HEREUNDER.""",
     "GFDL-1.2": """
-GNU Free Documentation License Version 1.2, November 2002 Everyone is permitted to copy and distribute verbatim copies
-of this license document, but changing it is not allowed.""",
+GNU Free Documentation License Version 1.2, November 2002 51 Franklin St, Fifth Floor, Boston, MA 02110-1301 USA
+Everyone is permitted to copy and distribute verbatim copies of this license document, but changing it is not
+allowed.""",
     "GFDL-1.3": """
 GNU Free Documentation License Version 1.3, 3 November 2008 Everyone is permitted to copy and distribute verbatim copies
 of this license document, but changing it is not allowed.""",

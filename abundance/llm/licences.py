@@ -31,6 +31,7 @@ from abundance.llm.licence_templates import COMMON_WORDS, licence_templates
 from abundance.llm.tables import read_table, row_identity
 
 MIN_SIMILARITY = 0.85
+LONG_WORD = 4
 #: A copyright statement at the start of a line, up to the end of its sentence or the terms that follow it.
 COPYRIGHT = (r"(?im)^[^\w\n]*(copyright\b[^\n]*?(\d{4}|©|\(c\))|©|\(c\))[^\n]*?"
              r"((?<=\w\w)\.(?=\s)|(?=\b(licensed|released|permission|redistribution|this (work|project|program))\b)|$)"
@@ -116,6 +117,19 @@ def cue_words(templates: list[str], share: float) -> list[str]:
     return cues
 
 
+def has_word(text: Column, words: list[str]) -> Column:
+    """Whether ``text`` holds one of ``words``, or a longer word with one of at least ``LONG_WORD`` letters in it.
+
+    A plain search is much faster than a pattern, but short words are part of too many others.
+    """
+    # What stands before a word is looked at once the word is there.
+    short = "|".join(rf"{w}(?<![\p{{L}}\p{{N}}]{w})" for w in words if len(w) < LONG_WORD)
+    found = text.rlike(rf"({short})(?![\p{{L}}\p{{N}}])") if short else F.lit(False)
+    for word in reversed([w for w in words if len(w) >= LONG_WORD]):
+        found = text.contains(word) | found
+    return found
+
+
 def n_bigrams(passage: Column) -> Column:
     return F.length(passage) - F.length(F.replace(passage, F.lit(" "), F.lit("")))
 
@@ -136,7 +150,7 @@ def find_licences(docs: DataFrame, templates: list[tuple[str, str]], key: str =
                   min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """``_key``, ``_text`` (``row_identity``), ``licence``, ``similarity`` and ``passages`` for each licence in a document.
 
-    ``templates`` has (licence, text); it must fit into the memory of the driver.
+    ``templates`` has (licence, text); it must fit into the memory of the driver, and is sent to all executors.
     """
     spark = docs.sparkSession
     share = min_similarity / (2 - min_similarity)  # the smaller side has at least this share of the larger one's bigrams
@@ -151,13 +165,13 @@ def find_licences(docs: DataFrame, templates: list[tuple[str, str]], key: str =
         F.explode(F.sequence(F.ceil(F.size("hashes") * share - 1e-9), F.floor(F.size("hashes") / share + 1e-9))).alias("n"))
 
     # Most texts have none of these words, and are done.
-    hopeful = docs.where(F.lower(text).rlike(rf"(?<![\p{{L}}\p{{N}}])({'|'.join(cues)})(?![\p{{L}}\p{{N}}])"))
+    hopeful = docs.where(F.exists(F.array(F.lower(text)), lambda t: has_word(t, cues)))
     passages = normal_passages(hopeful.select(*row_identity(key, text), F.col(text).alias("text")), "text",
                                int(max(sizes) / share + 1e-9), vocabulary, min_similarity / 2).select(
         "_key", "_text", "passage", n_bigrams(F.col("passage")).cast("long").alias("n")).where(
         (F.col("n") > 0) & F.col("n").between(min(sizes) * share - 1e-9, max(sizes) / share + 1e-9))
     familiar = F.size(F.filter(bigrams(F.col("passage")), lambda h: h.isin(vocabulary)))
-    compared = passages.where(familiar >= share * F.col("n") - 1e-9).join(by_size, "n")
+    compared = passages.where(familiar >= share * F.col("n") - 1e-9).join(F.broadcast(by_size), "n")
     common = F.size(F.array_intersect(numbered(bigrams(F.col("passage"))), "template"))
     best = (
         compared.withColumn("similarity", 2 * common / (F.col("n") + F.size("template")))
