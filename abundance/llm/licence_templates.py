@@ -211,10 +211,12 @@ def licence_templates() -> list[tuple[str, str]]:
 
 #: Words that most English texts hold, so they tell nothing about a licence.
 COMMON_WORDS = (
-    "a", "all", "an", "and", "any", "are", "as", "at", "be", "but", "by", "can", "conditions", "copies", "copy",
-    "definitions", "each", "following", "for", "free", "freedom", "from", "general", "have", "if", "in", "including",
-    "is", "it", "its", "later", "legal", "limited", "make", "may", "more", "most", "new", "not", "of", "on", "or",
-    "other", "product", "project", "provided", "public", "purpose", "see", "should", "source", "such", "that", "the",
-    "these", "third", "this", "to", "too", "under", "use", "version", "which", "will", "with", "without", "work",
-    "written", "you", "your",
+    "a", "about", "all", "an", "and", "any", "are", "as", "at", "be", "but", "by", "can", "conditions", "copies",
+    "copy", "could", "definitions", "did", "do", "does", "each", "following", "for", "free", "freedom", "from",
+    "general", "had", "has", "have", "he", "her", "his", "if", "in", "including", "into", "is", "it", "its", "later",
+    "legal", "limited", "make", "may", "more", "most", "new", "no", "not", "of", "on", "one", "or", "other", "our",
+    "out", "product", "project", "provided", "public", "purpose", "see", "she", "should", "so", "some", "source",
+    "such", "than", "that", "the", "their", "then", "there", "these", "they", "third", "this", "to", "too", "two",
+    "under", "up", "use", "version", "was", "we", "were", "what", "when", "which", "who", "will", "with", "without",
+    "work", "would", "written", "you", "your",
 )
