@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from abundance.llm.licence_templates import COMMON_WORDS, licence_templates
-from abundance.llm.tables import read_table, row_identity
+from abundance.llm.tables import read_table, row_identity, stored
 
 MIN_SIMILARITY = 0.85
 LONG_WORD = 4
@@ -164,9 +164,10 @@ def find_licences(docs: DataFrame, templates: list[tuple[str, str]], key: str =
         "licence", numbered(F.col("hashes")).alias("template"),
         F.explode(F.sequence(F.ceil(F.size("hashes") * share - 1e-9), F.floor(F.size("hashes") / share + 1e-9))).alias("n"))
 
-    # Most texts have none of these words, and are done.
-    hopeful = docs.where(F.exists(F.array(F.lower(text)), lambda t: has_word(t, cues)))
-    passages = normal_passages(hopeful.select(*row_identity(key, text), F.col(text).alias("text")), "text",
+    # Most texts have none of these words, and are done.  The others are read several times.
+    hopeful = stored(docs.where(F.exists(F.array(F.lower(text)), lambda t: has_word(t, cues))).select(
+        *row_identity(key, text), F.col(text).alias("text")), "hopeful-texts")
+    passages = normal_passages(hopeful, "text",
                                int(max(sizes) / share + 1e-9), vocabulary, min_similarity / 2).select(
         "_key", "_text", "passage", n_bigrams(F.col("passage")).cast("long").alias("n")).where(
         (F.col("n") > 0) & F.col("n").between(min(sizes) * share - 1e-9, max(sizes) / share + 1e-9))
