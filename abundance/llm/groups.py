@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from abundance.llm.tables import stored
@@ -43,13 +43,18 @@ def shared_keys(entries: DataFrame) -> DataFrame:
     """The distinct rows (``at``, ``node``) of keys that bring different nodes together.
 
     Of keys at which the same nodes meet, one stays: the others would only compare
-    the same pairs again.
+    the same pairs again.  The entries are moved once; each key's nodes are then
+    read in order, so keys with a single node go before anything is stored.
     """
-    met = entries.groupBy("at").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high")
-    shared = stored(entries.join(met.select("at"), "at", "left_semi").distinct(), "keys")
-    meetings = shared.groupBy("at").agg(F.count("*").alias("nodes"), F.bit_xor(F.xxhash64("node")).alias("which"))
-    first = meetings.groupBy("nodes", "which").agg(F.min("at").alias("at"))
-    return shared.join(first.select("at"), "at", "left_semi")
+    key = Window.partitionBy("at")
+    ordered = key.orderBy("node")
+    distinct = entries.select("at", "node", F.lag("node").over(ordered).alias("before")).where("before IS NULL OR before != node")
+    met = stored(distinct.select(
+        "at", "node", F.coalesce(F.lag("node").over(ordered), F.lead("node").over(ordered)).alias("other"),
+        F.count("*").over(key).alias("nodes"), F.bit_xor(F.xxhash64("node")).over(key).alias("which"),
+    ).where("other IS NOT NULL").drop("other"), "keys")
+    first = met.groupBy("nodes", "which").agg(F.min("at").alias("at"))
+    return met.join(first.select("at"), "at", "left_semi").select("at", "node")
 
 
 def groups_by_keys(members: DataFrame, rank: list[str], possible: Column,

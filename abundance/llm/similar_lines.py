@@ -5,11 +5,11 @@ blanks.  Two lines are near copies if they differ in at most a fifth of the long
 one's words, by edit distance.  Of each connected group of lines one occurrence
 stays, the first by document key and position.
 
-Each edit changes two pairs of neighbouring words at most.  So of a line with ``n``
-words, a near copy lacks no more than some ``2 n / 5`` pairs.  All pairs of words
-have one fixed order, and each line's first pairs, one more than a near copy can
-lack, are keys to join on.  Near copies always have such a key in common.  Long
-words come first in the order: they are rare, so few other lines meet.
+An edit changes two pairs of neighbouring words at most, and these lie side by
+side.  All pairs of words have one fixed order.  A line's keys are its first pairs,
+so many that no near copy can lack them all.  Of two near copies, the one whose
+keys end earlier has a key that the other one has too, so they always meet.  Pairs
+that begin with a long word come first: they are rare, so few other lines meet.
 
 Lines without letters and digits are never removed.  Null texts stay null.  Rows
 with the same key and text are one document and keep the same lines.
@@ -17,20 +17,28 @@ with the same key and text are one document and keep the same lines.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from abundance.llm.groups import groups_by_keys, shared_keys
-from abundance.llm.tables import read_table, row_identity, stored
+from abundance.llm.tables import read_table, row_identity, ship, stored
+from abundance.llm.words import mix, slices, text_bytes, word_hashes
 
 #: One word in so many may differ.
 WORDS_PER_EDIT = 5
-
-
-def normal_form(line: Column) -> Column:
-    return F.trim(F.lower(F.regexp_replace(line, r"[^\p{L}\p{N}]+", " ")))
+#: Flags that tell which lines' words are wanted.
+BUCKETS = 1 << 22
+#: Different lines whose pairs are sorted together, and the bits of a pair.
+LINE_BITS = 20
+PAIR_BITS = 64 - LINE_BITS
+_REPEAT = np.uint64(1 << 63)
+_PLAIN = np.array([c if c > 127 or c == 10 or chr(c).isalnum() else 32 for c in range(256)], np.uint8)
 
 
 def max_edits(words: Column) -> Column:
@@ -38,105 +46,232 @@ def max_edits(words: Column) -> Column:
     return F.floor(words / WORDS_PER_EDIT)
 
 
-def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once, however often it is used."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
+def normal_form(texts: pa.Array) -> pa.Array:
+    """Texts in lower case, with blanks for all but letters, digits and line breaks; null texts are empty."""
+    body, starts = text_bytes(pc.replace_substring_regex(pc.fill_null(texts, ""), r"[^\x00-\x7F\p{L}\p{N}]+", " "))
+    return pc.utf8_lower(pa.LargeStringArray.from_buffers(
+        len(texts), pa.py_buffer(starts), pa.py_buffer(_PLAIN[body])))
 
 
-def pair_keys(words: Column) -> Column:
-    """The first pairs of neighbouring words, one more than a near copy can lack.
+class Lines:
+    """The lines of some texts that have words, and the hashes of their words.
 
-    A longer near copy has inserted words, which take one pair each instead of
-    two.  So one inserted word is all that its greater length can add to the limit.
-
-    Repeated pairs count as often as they occur.  They come after all others, so
-    that only lines with few different pairs have to number them.
+    ``row`` and ``position`` tell where a line stands, ``starts`` where its words
+    begin (one more number than lines), ``node`` is equal for equal lines.
     """
-    def all_pairs(words: Column) -> Column:
-        def ordered(word: Column, i: Column) -> Column:
-            after = F.get(words, i + 1)
-            return F.shiftleft(127 - F.least(F.length(word) + F.length(after), F.lit(127)).cast("long"), 56).bitwiseOR(
-                F.shiftrightunsigned(F.xxhash64(word, after), 8))
 
-        return F.transform(F.slice(words, 1, F.size(words) - 1), ordered)
+    def __init__(self, texts: pa.Array) -> None:
+        split = pc.split_pattern(normal_form(texts), "\n")
+        offsets = split.offsets.to_numpy().astype(np.int64)
+        self.lines = split.flatten()
+        self.hashes, counts = word_hashes(self.lines)
+        full = np.flatnonzero(np.diff(counts))
+        self.starts = np.r_[counts[full], len(self.hashes)]
+        self.length = np.diff(self.starts)
+        self.row = np.searchsorted(offsets - offsets[0], full, "right") - 1
+        self.position = full - (offsets - offsets[0])[self.row]
+        place = np.arange(len(self.hashes)) - np.repeat(self.starts[:-1], self.length)
+        self.node = mix(self.reduced(np.add, mix(self.hashes + mix(place.astype(np.uint64) + np.uint64(1)))))
+
+    def reduced(self, how: np.ufunc, values: np.ndarray) -> np.ndarray:
+        return how.reduceat(values, self.starts[:-1]) if len(self.length) else values[:0]
+
+    def parities(self) -> np.ndarray:
+        """64 bits that tell whether the number of words of each of 64 classes is odd.
+
+        An edit changes two of them at most.
+        """
+        return self.reduced(np.bitwise_xor, np.uint64(1) << (self.hashes & np.uint64(63)))
+
+    def word_lengths(self) -> np.ndarray:
+        """Bytes of each word."""
+        body, starts = text_bytes(self.lines)
+        edge = np.zeros(len(body) + 1, bool)
+        edge[starts] = True
+        inside = body != 32
+        begins = inside & (edge[:-1] | np.r_[True, ~inside[:-1]])
+        ends = inside & (edge[1:] | np.r_[~inside[1:], True])
+        return np.flatnonzero(ends) - np.flatnonzero(begins) + 1
+
+
+def pair_keys(lines: Lines) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of all different lines, and the line (``node``) of each.
+
+    Take a line of ``n`` words and a near copy that is ``d`` words longer, so at
+    least ``d`` of its ``e`` edits insert a word.  These spoil one pair each, others
+    two neighbouring ones.  If ``c`` edits at least are needed to spoil the first
+    ``k`` pairs, one of them is left when ``c > n / 5`` and ``k + 3 c > n``.
+
+    Repeated pairs count as often as they occur.  They come after all others, and
+    only lines with few different pairs need them.
+    """
+    _, chosen = np.unique(lines.node, return_index=True)
+    chosen = np.sort(chosen[lines.length[chosen] >= WORDS_PER_EDIT - 1])
+    after = np.r_[lines.hashes[1:], np.uint64(0)]
+    rank = (127 - np.minimum(lines.word_lengths(), 127)).astype(np.uint64) << np.uint64(PAIR_BITS - 7)
+    pairs = rank | mix(lines.hashes * np.uint64(3) + after) >> np.uint64(LINE_BITS + 7)
+    parts = [_keys_of(lines, pairs, chosen[i:i + (1 << LINE_BITS)]) for i in range(0, max(len(chosen), 1), 1 << LINE_BITS)]
+    return np.concatenate([keys for keys, _ in parts]), np.concatenate([nodes for _, nodes in parts])
+
+
+def _keys_of(lines: Lines, pairs: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the ``chosen`` lines; ``pairs`` has the pair that begins with each word."""
+    n = lines.length[chosen]
+    line = np.repeat(np.arange(len(chosen)), n - 1)
+    at = np.arange(len(line)) + np.repeat(lines.starts[chosen] - np.cumsum(n - 1) + n - 1, n - 1)
+    pair = pairs[at]
+    order = np.argsort(line.astype(np.uint64) << np.uint64(PAIR_BITS) | pair)
+    at, pair = at[order], pair[order]  # lines stay in order
+    again = np.r_[False, (pair[1:] == pair[:-1]) & (line[1:] == line[:-1])] if len(pair) else np.zeros(0, bool)
+
+    first = np.flatnonzero(~again)
+    begins = np.searchsorted(line[first], np.arange(len(n) + 1))
+    taken, short = _pairs_needed(at[first], begins, n, len(lines.hashes))
+    place = np.arange(len(first)) - begins[line[first]]
+    use = first[place < taken[line[first]]]
+    keys, owners = [pair[use]], [line[use]]
+
+    later = np.flatnonzero(again & short[line])
+    if len(later):
+        run = np.maximum.accumulate(np.where(again, 0, np.arange(len(again))))
+        number = (later - run[later]).astype(np.uint64)
+        repeat, of = mix(pair[later] + mix(number)) | _REPEAT, line[later]
+        order = np.lexsort((repeat, of))
+        repeat, of = repeat[order], of[order]
+        lacking = np.maximum(2 * (n // WORDS_PER_EDIT), n - 3 * (n // WORDS_PER_EDIT + 1))
+        use = np.arange(len(of)) - np.searchsorted(of, of) < (lacking + 1 - taken)[of]
+        keys.append(repeat[use])
+        owners.append(of[use])
+    return np.concatenate(keys), lines.node[chosen][np.concatenate(owners)]
+
+
+def _pairs_needed(at: np.ndarray, begins: np.ndarray, n: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """How many of its pairs each line needs, and whether even all are too few.
+
+    ``at`` has the places of the pairs, in order.  A run of neighbouring pairs takes
+    half as many edits, rounded up; so a new pair takes one more edit if it joins
+    runs of even length (or none).  All lines go on together, pair by pair.
+    """
+    ending, starting = np.zeros(size + 2, np.int64), np.zeros(size + 2, np.int64)  # lengths of runs, by place + 1
+    edits, taken, short = np.zeros(len(n), np.int64), np.zeros(len(n), np.int64), np.zeros(len(n), bool)
+    active, k = np.arange(len(n)), 0
+    while len(active):
+        p = at[begins[active] + k] + 1
+        before, after = ending[p - 1], starting[p + 1]
+        ending[p + after] = starting[p - before] = before + after + 1
+        edits[active] += (before | after) & 1 == 0
+        k += 1
+        c, words = edits[active], n[active]
+        enough = (c > words // WORDS_PER_EDIT) & (k + 3 * c > words)
+        last = begins[active] + k == begins[active + 1]
+        taken[active[enough | last]] = k
+        short[active[last & ~enough]] = True
+        active = active[~(enough | last)]
+    return taken, short
+
+
+def _signed(values: np.ndarray) -> pa.Array:
+    return pa.array(np.ascontiguousarray(values).view(np.int64))
 
-    def repeats(there: Column) -> Column:
-        """The second and later occurrences of each of the sorted pairs, the latest first."""
-        begins = F.filter(F.sequence(F.lit(0), F.size(there) - 1), lambda i: (i == 0) | (F.get(there, i) != F.get(there, i - 1)))
 
-        def later(begins: Column) -> Column:
-            return F.flatten(F.transform(begins, lambda b, j: F.transform(
-                F.slice(F.sequence(F.lit(0), F.coalesce(F.get(begins, j + 1), F.size(there)) - b - 1), 2, F.size(there)),
-                lambda i: F.struct((-i).alias("before"), F.get(there, b).alias("pair")))))
+def text_lines(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """``_key``, ``_text``, ``position``, ``node``, ``length`` and ``bits`` of each line that has words."""
+    found = docs.select(*row_identity(key, text), F.col(text).alias("text"))
+    names = ["_key", "_text", "position", "node", "length", "bits"]
 
-        return F.transform(F.sort_array(_bound(begins, later)), lambda t: F.xxhash64(t["pair"], t["before"]))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = 0
+            for texts in slices(batch.column("text")):
+                lines = Lines(texts)
+                rows = pa.array(lines.row + at)
+                yield pa.RecordBatch.from_arrays([
+                    batch.column("_key").take(rows), batch.column("_text").take(rows),
+                    pa.array(lines.position.astype(np.int32)), _signed(lines.node),
+                    pa.array(lines.length.astype(np.int32)), _signed(lines.parities())], names)
+                at += len(texts)
 
-    def first(pairs: Column) -> Column:
-        n = F.size(pairs) + 1
-        lacking = F.greatest(2 * max_edits(n), 2 * max_edits(n + 1) - 1)
-        return _bound(F.sort_array(F.array_distinct(pairs)), lambda different: F.slice(
-            F.when(F.size(different) > lacking, different).otherwise(F.concat(different, _bound(F.sort_array(pairs), repeats))),
-            1, (lacking + 1).cast("int")))
+    made = StructType.fromDDL("position int, node long, length int, bits long")
+    return found.mapInArrow(run, StructType([*found.drop("text").schema, *made]))
 
-    long_enough = F.size(words) >= WORDS_PER_EDIT - 1
-    return F.when(long_enough, _bound(_bound(words, all_pairs), first)).otherwise(F.array().cast("array<long>"))
 
+def line_keys(docs: DataFrame, text: str) -> DataFrame:
+    """The keys (``at``) of each line (``node``)."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in slices(batch.column(0)):
+                keys, nodes = pair_keys(Lines(texts))
+                yield pa.RecordBatch.from_arrays([_signed(keys), _signed(nodes)], ["at", "node"])
 
-def parities(hashes: Column) -> Column:
-    """64 bits that tell whether the number of words of each of 64 classes is odd.
+    return docs.select(text).mapInArrow(run, "at long, node long")
 
-    An edit changes two of them at most.
-    """
-    return F.aggregate(hashes, F.lit(0).cast("long"), lambda bits, h: bits.bitwiseXOR(
-        F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(F.lit(63)).cast("int"))))
 
+def word_signs(hashes: np.ndarray) -> np.ndarray:
+    """One character of four bytes for each word, so that edits of words are edits of characters.
 
-def text_lines(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """``_key``, ``_text``, ``position`` and normal form (``line``) of each line that has one."""
-    return docs.select(*row_identity(key, text), F.posexplode(F.split(F.col(text), "\n")).alias("position", "line")).select(
-        "_key", "_text", "position", normal_form(F.col("line")).alias("line")).where("line != ''")
+    Two different words have the same character with a chance of one in a million.
+    """
+    sign = (hashes >> np.uint64(40)) % np.uint64(0x100000) + np.uint64(0x10000)
+    shifts, marks = np.array([18, 12, 6, 0], np.uint64), np.array([0xF0, 0x80, 0x80, 0x80], np.uint64)
+    return (sign[:, None] >> shifts & np.uint64(0x3F) | marks).astype(np.uint8)
 
 
-def word_signs(hashes: Column) -> Column:
-    """One character for each word, as UTF-16, so that edits of words are edits of characters.
+def signed_lines(docs: DataFrame, text: str, nodes: DataFrame) -> DataFrame:
+    """``node`` and ``signs`` (``word_signs``) of the lines in ``nodes``.
 
-    Two different words have the same character with a chance of 1 in 50,000.
+    A bitmap of fixed size drops most other lines before anything is moved.
     """
-    return F.unhex(F.array_join(F.transform(hashes, lambda h: F.lpad(F.hex(F.pmod(h, F.lit(50_000)) + 256), 4, "0")), ""))
-
-
-def _verified(pairs: DataFrame, signs: DataFrame) -> DataFrame:
-    x, y = (signs.select(F.col("node").alias(n), F.decode("signs", "UTF-16BE").alias(t)) for n, t in (("a", "x"), ("b", "y")))
-    edits = F.levenshtein("x", "y")
-    return pairs.join(x, "a").join(y, "b").where(
-        edits <= max_edits(F.greatest(F.length("x"), F.length("y")))).select("a", "b")
+    bucket = F.col("node").bitwiseAND(F.lit(BUCKETS - 1)).cast("int").alias("bucket")
+    wanted = np.zeros(BUCKETS, bool)
+    wanted[nodes.select(bucket).distinct().toArrow().column(0).to_numpy()] = True
+    shared = docs.sparkSession.sparkContext.broadcast(np.packbits(wanted))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        flags = np.unpackbits(shared.value).astype(bool)
+        for batch in batches:
+            for texts in slices(batch.column(0)):
+                lines = Lines(texts)
+                _, chosen = np.unique(lines.node, return_index=True)
+                chosen = chosen[flags[(lines.node[chosen] & np.uint64(BUCKETS - 1)).astype(np.int64)]]
+                keep = np.zeros(len(lines.length), bool)
+                keep[chosen] = True
+                signs = word_signs(lines.hashes[np.repeat(keep, lines.length)])
+                ends = np.r_[0, 4 * np.cumsum(lines.length[keep])].astype(np.int32)
+                yield pa.RecordBatch.from_arrays([
+                    _signed(lines.node[keep]),
+                    pa.StringArray.from_buffers(len(ends) - 1, pa.py_buffer(ends), pa.py_buffer(signs.tobytes()))],
+                    ["node", "signs"])
+
+    found = docs.select(text).mapInArrow(run, "node long, signs string")
+    return found.join(nodes, "node", "left_semi").groupBy("node").agg(F.first("signs").alias("signs"))
+
+
+def _verified(pairs: DataFrame, docs: DataFrame, text: str) -> DataFrame:
+    """The pairs (a, b) of lines that are near copies."""
+    pairs = stored(pairs, "pairs")
+    if pairs.isEmpty():
+        return pairs
+    signs = stored(signed_lines(docs, text, pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()), "signs")
+    x, y = (signs.select(F.col("node").alias(n), F.col("signs").alias(t)) for n, t in (("a", "x"), ("b", "y")))
+    most = max_edits(F.greatest(F.length("x"), F.length("y"))).cast("int")
+    return pairs.join(x, "a").join(y, "b").where(F.levenshtein("x", "y") <= most).select("a", "b")
 
 
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``_key``, ``_text`` and ``removed``, the positions of lines to remove, for each document with any."""
-    lines = text_lines(docs, key, text).select(
-        "_key", "_text", "position", F.xxhash64("line").alias("node"), F.split("line", " ").alias("words"))
-    hashed = lines.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
-    seen = stored(hashed.select("_key", "_text", "position", "node", F.size("words").alias("length"),
-                                parities(F.col("hashes")).alias("bits"), word_signs(F.col("hashes")).alias("signs")), "lines")
+    ship(docs.sparkSession)
+    seen = stored(text_lines(docs, key, text), "lines")
     distinct = stored(seen.groupBy("node").agg(
         F.min(F.struct("_key", "_text", "position")).alias("first"), F.count("*").alias("times"),
         F.first("bits").alias("bits"), F.first("length").alias("length")), "lines")
 
-    shared = stored(shared_keys(lines.select("node", F.explode(pair_keys(F.col("words"))).alias("at"))), "keys")
-    members = stored(shared.join(distinct.select("node", "times", "bits", "length"), "node").withColumn(
-        "rare", -F.col("times")).drop("times"), "members")
+    members = stored(shared_keys(line_keys(docs, text)).join(
+        distinct.select("node", (-F.col("times")).alias("rare"), "bits", "length"), "node"), "members")
     most = max_edits(F.greatest("a.length", "b.length"))
     possible = (F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits"))) <= 2 * most) & (
         F.abs(F.col("a.length") - F.col("b.length")) <= most)
 
-    near = shared.select("node").distinct()
-    signs = stored(seen.select("node", "signs").join(near, "node", "left_semi").dropDuplicates(["node"]), "signs")
-
-    def verify(pairs: DataFrame) -> DataFrame:
-        return _verified(pairs, signs)
-
-    groups = groups_by_keys(members, ["rare", "node"], possible, verify)
+    groups = groups_by_keys(members, ["rare", "node"], possible, lambda pairs: _verified(pairs, docs, text))
     named = distinct.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
     kept = named.groupBy("group").agg(F.min("first").alias("kept"), F.sum("times").alias("times")).where("times > 1")
     repeated = named.select("node", "group").join(kept, "group").select("node", "kept")
