@@ -39,49 +39,49 @@ def connected_groups(links: DataFrame) -> DataFrame:
         edges = stored(_distinct_pairs(smaller.union(lowest.select("a", F.col("low").alias("b")))), "links")
 
 
-def shared_keys(entries: DataFrame) -> DataFrame:
-    """The distinct rows (``at``, ``node``) of keys that bring different nodes together.
-
-    Of keys at which the same nodes meet, one stays: the others would only compare
-    the same pairs again.  The entries are moved once; each key's nodes are then
-    read in order, so keys with a single node go before anything is stored.
-    """
-    key = Window.partitionBy("at")
-    ordered = key.orderBy("node")
-    distinct = entries.select("at", "node", F.lag("node").over(ordered).alias("before")).where("before IS NULL OR before != node")
-    met = stored(distinct.select(
-        "at", "node", F.coalesce(F.lag("node").over(ordered), F.lead("node").over(ordered)).alias("other"),
-        F.count("*").over(key).alias("nodes"), F.bit_xor(F.xxhash64("node")).over(key).alias("which"),
-    ).where("other IS NOT NULL").drop("other"), "keys")
-    first = met.groupBy("nodes", "which").agg(F.min("at").alias("at"))
-    return met.join(first.select("at"), "at", "left_semi").select("at", "node")
+def _described(pairs: DataFrame, facts: DataFrame, possible: Column) -> DataFrame:
+    """The distinct pairs (a, b) whose ``facts`` make a link possible."""
+    x, y = facts.alias("a"), facts.alias("b")
+    return pairs.distinct().alias("p").join(x, F.col("p.a") == F.col("a.node")).join(
+        y, F.col("p.b") == F.col("b.node")).where(possible).select("p.a", "p.b")
 
 
-def groups_by_keys(members: DataFrame, rank: list[str], possible: Column,
+def groups_by_keys(entries: DataFrame, facts: DataFrame, possible: Column,
                    verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Connected groups (see ``connected_groups``) of nodes that share a key and pass a check.
 
-    ``members`` has ``at``, ``node`` and facts about the node.  ``possible`` is a
-    quick condition on the facts of ``a`` and ``b``; ``verify`` keeps the pairs
-    (a, b) that are linked indeed.
+    ``entries`` has the keys (``at``) of each ``node``, repeated rows included, and
+    ``facts`` one row for each node.  ``possible`` is a quick condition on the facts
+    of ``a`` and ``b``; ``verify`` keeps the pairs (a, b) that are linked indeed.
 
     Comparing all nodes of a key takes the square of their number.  So each node
-    is first compared with one node of the key only, the lowest by ``rank``, which
-    joins most of a large group.  Then nodes are compared pair by pair where a key
-    still has more than one group.  No link between two groups is missed.
+    is first compared with the smallest node of the key only, which joins most of a
+    large group.  Then nodes are compared pair by pair where a key still has more
+    than one group.  No link between two groups is missed.
+
+    The entries are moved once.  Each key's nodes are then read in order, so keys
+    with a single node go before anything is stored.
     """
-    facts = [c for c in members.columns if c != "at"]
-    pivots = members.groupBy("at").agg(F.min(F.struct(*rank, *[c for c in facts if c not in rank])).alias("pivot"))
-    a, b = members.alias("a"), pivots.select("at", *[F.col(f"pivot.{c}").alias(c) for c in facts]).alias("b")
-    met = (F.col("a.at") == F.col("b.at")) & possible
-    nodes = [F.col("a.node").alias("a"), F.col("b.node").alias("b")]
-    links = stored(verify(a.join(b, met & (F.col("a.node") != F.col("b.node"))).select(*nodes).distinct()), "links")
+    key = Window.partitionBy("at")
+    ordered = key.orderBy("node")
+    distinct = entries.select("at", "node", F.lag("node").over(ordered).alias("before")).where("before IS NULL OR before != node")
+    met = stored(distinct.select(
+        "at", "node", F.first("node").over(ordered).alias("pivot"), F.count("*").over(key).alias("nodes"),
+    ).where("nodes > 2 OR node != pivot"), "keys")
+    pairs = met.where("node != pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b"))
+    links = stored(verify(_described(pairs, facts, possible)), "links")
     found = connected_groups(links)
 
-    named = members.join(found, "node", "left").withColumn("group", F.coalesce("group", "node"))
-    divided = named.groupBy("at").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
-    rest = stored(named.join(divided.select("at"), "at"), "members")
-    a, b = rest.alias("a"), rest.alias("b")
+    named = met.where("nodes > 2").select("at", "node").join(found, "node", "left").withColumn("group", F.coalesce("group", "node"))
+    divided = named.select("*", F.min("group").over(key).alias("low"), F.max("group").over(key).alias("high"),
+                           F.bit_xor(F.xxhash64("node")).over(key).alias("which")).where("low != high")
+    rest = stored(divided.select("at", "node", "group", "which"), "members")
+    # Of keys at which the same nodes meet, one is enough.
+    once = rest.join(rest.groupBy("which").agg(F.min("at").alias("at")).select("at"), "at", "left_semi")
+    members = stored(once.drop("which").join(facts, "node"), "members")
+    a, b = members.alias("a"), members.alias("b")
     apart = (F.col("a.node") < F.col("b.node")) & (F.col("a.group") != F.col("b.group"))
-    more = stored(verify(a.join(b, met & apart).select(*nodes).distinct()), "links")
+    more = a.join(b, (F.col("a.at") == F.col("b.at")) & apart & possible).select(
+        F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
+    more = stored(verify(more), "links")
     return found if more.isEmpty() else connected_groups(links.union(more))

@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from abundance.llm.groups import groups_by_keys, shared_keys
+from abundance.llm.groups import groups_by_keys
 from abundance.llm.tables import read_table, ship, stored
 from abundance.llm.words import mix, slices, windows, word_hashes
 
@@ -282,22 +282,28 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
     """
     ship(docs.sparkSession)
     texts = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
-    facts = ("n_rare", "n", *PARITY)
     named = texts if carried is None else docs.select(
         F.col(key).alias("key"), carried.alias("carried"), F.col(text).cast("string").alias("text"))
     index = stored(index_documents(named, size, threshold, frequent_buckets(texts, size)), "shingles")
-    nodes = stored(index.where("n > 0").groupBy("same").agg(F.min("key").alias("node")), "nodes")
+    nodes = stored(index.where("n > 0").groupBy("same").agg(
+        F.min("key").alias("key"), *[F.first(c).alias(c) for c in ("n", *PARITY)]), "nodes")
 
-    keys = index.where("n > 0").select(F.col("same").alias("node"), F.explode("keys").alias("at"))
-    shared = stored(shared_keys(keys).withColumnRenamed("node", "same"), "keys")
-    described = index.join(shared.select("same").distinct(), "same", "left_semi").groupBy("same").agg(
-        *[F.first(c).alias(c) for c in facts]).join(nodes, "same")
-    groups = groups_by_keys(
-        stored(shared.join(described, "same").drop("same"), "members"), ["n_rare", "n", "node"],
-        _may_be_similar(threshold), lambda pairs: _verified(pairs, texts, size, threshold))
+    def verify(pairs: DataFrame) -> DataFrame:
+        """Sets are fetched by the key of a text, and compared once for equal texts."""
+        a, b = (nodes.select(F.col("same").alias(x), F.col("key").alias(f"key_{x}")) for x in "ab")
+        known = stored(pairs.join(a, "a").join(b, "b"), "pairs")
+        similar = _verified(known.select(F.col("key_a").alias("a"), F.col("key_b").alias("b")), texts, size, threshold)
+        return known.join(similar.select(F.col("a").alias("key_a"), F.col("b").alias("key_b")),
+                          ["key_a", "key_b"], "left_semi").select("a", "b")
 
-    grouped = nodes.join(groups, "node", "left").select("same", F.coalesce("group", "node").alias("group"))
-    return index.drop(*facts[:1], *PARITY, "keys").join(grouped, "same", "left").withColumn(
+    groups = groups_by_keys(
+        index.where("n > 0").select(F.col("same").alias("node"), F.explode("keys").alias("at")),
+        nodes.drop("key").withColumnRenamed("same", "node"), _may_be_similar(threshold), verify)
+    grouped = nodes.select("same", "key").join(groups.withColumnRenamed("node", "same"), "same", "left").select(
+        "same", F.coalesce("group", "same").alias("group"), F.col("key").alias("smallest"))
+    names = grouped.groupBy("group").agg(F.min("smallest").alias("smallest"))
+    named_groups = grouped.select("same", "group").join(names, "group").select("same", F.col("smallest").alias("group"))
+    return index.drop("n_rare", *PARITY, "keys").join(named_groups, "same", "left").withColumn(
         "group", F.when(F.col("n") > 0, F.col("group")).otherwise(F.col("key"))).drop("same")
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from abundance.llm.groups import groups_by_keys, shared_keys
+from abundance.llm.groups import groups_by_keys
 from abundance.llm.tables import read_table, row_identity, ship, stored
 from abundance.llm.words import mix, slices, text_bytes, word_hashes
 
@@ -265,13 +265,12 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         F.min(F.struct("_key", "_text", "position")).alias("first"), F.count("*").alias("times"),
         F.first("bits").alias("bits"), F.first("length").alias("length")), "lines")
 
-    members = stored(shared_keys(line_keys(docs, text)).join(
-        distinct.select("node", (-F.col("times")).alias("rare"), "bits", "length"), "node"), "members")
     most = max_edits(F.greatest("a.length", "b.length"))
     possible = (F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits"))) <= 2 * most) & (
         F.abs(F.col("a.length") - F.col("b.length")) <= most)
 
-    groups = groups_by_keys(members, ["rare", "node"], possible, lambda pairs: _verified(pairs, docs, text))
+    groups = groups_by_keys(line_keys(docs, text), distinct.select("node", "bits", "length"), possible,
+                            lambda pairs: _verified(pairs, docs, text))
     named = distinct.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
     kept = named.groupBy("group").agg(F.min("first").alias("kept"), F.sum("times").alias("times")).where("times > 1")
     repeated = named.select("node", "group").join(kept, "group").select("node", "kept")
