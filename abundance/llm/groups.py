@@ -72,14 +72,10 @@ def groups_by_keys(entries: DataFrame, facts: DataFrame, possible: Column,
     links = stored(verify(_described(pairs, facts, possible)), "links")
     found = connected_groups(links)
 
-    named = met.where("nodes > 2").select("at", "node").join(found, "node", "left").withColumn("group", F.coalesce("group", "node"))
-    divided = named.select("*", F.min("group").over(key).alias("low"), F.max("group").over(key).alias("high"),
-                           F.bit_xor(F.xxhash64("node")).over(key).alias("which")).where("low != high")
-    rest = stored(divided.select("at", "node", "group", "which"), "members")
-    # Of keys at which the same nodes meet, one is enough.
-    once = rest.join(rest.groupBy("which").agg(F.min("at").alias("at")).select("at"), "at", "left_semi")
-    members = stored(once.drop("which").join(facts, "node"), "members")
-    a, b = members.alias("a"), members.alias("b")
+    named = met.where("nodes > 2").select("at", "node").join(found, "node", "left").join(facts, "node").withColumn(
+        "group", F.coalesce("group", "node"))
+    divided = named.select("*", F.min("group").over(key).alias("low"), F.max("group").over(key).alias("high")).where("low != high")
+    a, b = divided.alias("a"), divided.alias("b")
     apart = (F.col("a.node") < F.col("b.node")) & (F.col("a.group") != F.col("b.group"))
     more = a.join(b, (F.col("a.at") == F.col("b.at")) & apart & possible).select(
         F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()

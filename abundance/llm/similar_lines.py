@@ -34,6 +34,8 @@ from abundance.llm.words import mix, slices, text_bytes, word_hashes
 WORDS_PER_EDIT = 5
 #: Flags that tell which lines' words are wanted.
 BUCKETS = 1 << 22
+#: Numbers of 64 bits that describe a line's words.
+PARITIES = [f"bits{i}" for i in range(4)]
 #: Different lines whose pairs are sorted together, and the bits of a pair.
 LINE_BITS = 20
 PAIR_BITS = 64 - LINE_BITS
@@ -76,12 +78,13 @@ class Lines:
     def reduced(self, how: np.ufunc, values: np.ndarray) -> np.ndarray:
         return how.reduceat(values, self.starts[:-1]) if len(self.length) else values[:0]
 
-    def parities(self) -> np.ndarray:
-        """64 bits that tell whether the number of words of each of 64 classes is odd.
+    def parities(self) -> list[np.ndarray]:
+        """Bits that tell whether the number of words of each of 256 classes is odd.
 
         An edit changes two of them at most.
         """
-        return self.reduced(np.bitwise_xor, np.uint64(1) << (self.hashes & np.uint64(63)))
+        bit, part = np.uint64(1) << (self.hashes & np.uint64(63)), self.hashes >> np.uint64(6) & np.uint64(len(PARITIES) - 1)
+        return [self.reduced(np.bitwise_xor, np.where(part == np.uint64(i), bit, np.uint64(0))) for i in range(len(PARITIES))]
 
     def word_lengths(self) -> np.ndarray:
         """Bytes of each word."""
@@ -175,9 +178,9 @@ def _signed(values: np.ndarray) -> pa.Array:
 
 
 def text_lines(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """``_key``, ``_text``, ``position``, ``node``, ``length`` and ``bits`` of each line that has words."""
+    """``_key``, ``_text``, ``position``, ``node``, ``length`` and parities of each line that has words."""
     found = docs.select(*row_identity(key, text), F.col(text).alias("text"))
-    names = ["_key", "_text", "position", "node", "length", "bits"]
+    names = ["_key", "_text", "position", "node", "length", *PARITIES]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -188,10 +191,10 @@ def text_lines(docs: DataFrame, key: str, text: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([
                     batch.column("_key").take(rows), batch.column("_text").take(rows),
                     pa.array(lines.position.astype(np.int32)), _signed(lines.node),
-                    pa.array(lines.length.astype(np.int32)), _signed(lines.parities())], names)
+                    pa.array(lines.length.astype(np.int32)), *map(_signed, lines.parities())], names)
                 at += len(texts)
 
-    made = StructType.fromDDL("position int, node long, length int, bits long")
+    made = StructType.fromDDL("position int, node long, length int, " + ", ".join(f"{p} long" for p in PARITIES))
     return found.mapInArrow(run, StructType([*found.drop("text").schema, *made]))
 
 
@@ -217,7 +220,7 @@ def word_signs(hashes: np.ndarray) -> np.ndarray:
 
 
 def signed_lines(docs: DataFrame, text: str, nodes: DataFrame) -> DataFrame:
-    """``node`` and ``signs`` (``word_signs``) of the lines in ``nodes``.
+    """``node`` and ``signs`` (``word_signs``) of the lines in ``nodes``, and of a few others.
 
     A bitmap of fixed size drops most other lines before anything is moved.
     """
@@ -242,8 +245,7 @@ def signed_lines(docs: DataFrame, text: str, nodes: DataFrame) -> DataFrame:
                     pa.StringArray.from_buffers(len(ends) - 1, pa.py_buffer(ends), pa.py_buffer(signs.tobytes()))],
                     ["node", "signs"])
 
-    found = docs.select(text).mapInArrow(run, "node long, signs string")
-    return found.join(nodes, "node", "left_semi").groupBy("node").agg(F.first("signs").alias("signs"))
+    return docs.select(text).mapInArrow(run, "node long, signs string").groupBy("node").agg(F.first("signs").alias("signs"))
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, text: str) -> DataFrame:
@@ -263,13 +265,13 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     seen = stored(text_lines(docs, key, text), "lines")
     distinct = stored(seen.groupBy("node").agg(
         F.min(F.struct("_key", "_text", "position")).alias("first"), F.count("*").alias("times"),
-        F.first("bits").alias("bits"), F.first("length").alias("length")), "lines")
+        *[F.first(c).alias(c) for c in ("length", *PARITIES)]), "lines")
 
     most = max_edits(F.greatest("a.length", "b.length"))
-    possible = (F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits"))) <= 2 * most) & (
-        F.abs(F.col("a.length") - F.col("b.length")) <= most)
+    differ = sum((F.bit_count(F.col(f"a.{p}").bitwiseXOR(F.col(f"b.{p}"))) for p in PARITIES), F.lit(0))
+    possible = (F.abs(F.col("a.length") - F.col("b.length")) <= most) & (differ <= 2 * most)
 
-    groups = groups_by_keys(line_keys(docs, text), distinct.select("node", "bits", "length"), possible,
+    groups = groups_by_keys(line_keys(docs, text), distinct.select("node", "length", *PARITIES), possible,
                             lambda pairs: _verified(pairs, docs, text))
     named = distinct.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
     kept = named.groupBy("group").agg(F.min("first").alias("kept"), F.sum("times").alias("times")).where("times > 1")
