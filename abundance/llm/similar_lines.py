@@ -17,16 +17,16 @@ with the same key and text are one document and keep the same lines.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from abundance.llm.groups import groups_by_keys
+from abundance.llm.groups import connected_groups
 from abundance.llm.tables import read_table, row_identity, ship, stored
 from abundance.llm.words import mix, slices, text_bytes, word_hashes
 
@@ -259,6 +259,50 @@ def _verified(pairs: DataFrame, docs: DataFrame, text: str) -> DataFrame:
     return pairs.join(x, "a").join(y, "b").where(F.levenshtein("x", "y") <= most).select("a", "b")
 
 
+def _possible_pairs(pairs: DataFrame, facts: DataFrame, possible: Column) -> DataFrame:
+    """The distinct pairs (a, b) whose ``facts`` make a link possible."""
+    x, y = facts.alias("a"), facts.alias("b")
+    return pairs.distinct().alias("p").join(x, F.col("p.a") == F.col("a.node")).join(
+        y, F.col("p.b") == F.col("b.node")).where(possible).select("p.a", "p.b")
+
+
+def line_groups(entries: DataFrame, facts: DataFrame, possible: Column,
+                   verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Connected groups (see ``connected_groups``) of nodes that share a key and pass a check.
+
+    ``entries`` has the keys (``at``) of each ``node``, repeated rows included, and
+    ``facts`` one row for each node.  ``possible`` is a quick condition on the facts
+    of ``a`` and ``b``; ``verify`` keeps the pairs (a, b) that are linked indeed.
+
+    Comparing all nodes of a key takes the square of their number.  So each node
+    is first compared with the smallest node of the key only, which joins most of a
+    large group.  Then nodes are compared pair by pair where a key still has more
+    than one group.  No link between two groups is missed.
+
+    The entries are moved once.  Each key's nodes are then read in order, so keys
+    with a single node go before anything is stored.
+    """
+    key = Window.partitionBy("at")
+    ordered = key.orderBy("node")
+    distinct = entries.select("at", "node", F.lag("node").over(ordered).alias("before")).where("before IS NULL OR before != node")
+    met = stored(distinct.select(
+        "at", "node", F.first("node").over(ordered).alias("pivot"), F.count("*").over(key).alias("nodes"),
+    ).where("nodes > 2 OR node != pivot"), "keys")
+    pairs = met.where("node != pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b"))
+    links = stored(verify(_possible_pairs(pairs, facts, possible)), "links")
+    found = connected_groups(links)
+
+    named = met.where("nodes > 2").select("at", "node").join(found, "node", "left").join(facts, "node").withColumn(
+        "group", F.coalesce("group", "node"))
+    divided = named.select("*", F.min("group").over(key).alias("low"), F.max("group").over(key).alias("high")).where("low != high")
+    a, b = divided.alias("a"), divided.alias("b")
+    apart = (F.col("a.node") < F.col("b.node")) & (F.col("a.group") != F.col("b.group"))
+    more = a.join(b, (F.col("a.at") == F.col("b.at")) & apart & possible).select(
+        F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
+    more = stored(verify(more), "links")
+    return found if more.isEmpty() else connected_groups(links.union(more))
+
+
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``_key``, ``_text`` and ``removed``, the positions of lines to remove, for each document with any."""
     ship(docs.sparkSession)
@@ -271,7 +315,7 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     differ = sum((F.bit_count(F.col(f"a.{p}").bitwiseXOR(F.col(f"b.{p}"))) for p in PARITIES), F.lit(0))
     possible = (F.abs(F.col("a.length") - F.col("b.length")) <= most) & (differ <= 2 * most)
 
-    groups = groups_by_keys(line_keys(docs, text), distinct.select("node", "length", *PARITIES), possible,
+    groups = line_groups(line_keys(docs, text), distinct.select("node", "length", *PARITIES), possible,
                             lambda pairs: _verified(pairs, docs, text))
     named = distinct.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
     kept = named.groupBy("group").agg(F.min("first").alias("kept"), F.sum("times").alias("times")).where("times > 1")
