@@ -156,7 +156,8 @@ def certified_cutoffs(labelled: DataFrame, stratum: str, good: str,
     level = error / (max(1, n_strata) * len(RULES))
     failed = F.filter("steps", lambda s: s["p_value"] > level)
     passed = F.filter("steps", lambda s: F.coalesce(s["step"] < F.get(failed, F.lit(0))["step"], F.lit(True)))
-    best = F.array_max(F.transform(passed, lambda s: F.struct(s["gain"].alias("gain"), (-s["step"]).alias("lenient"),
+    useful = F.filter(passed, lambda s: s["gain"] > 0)  # rejects more bad documents than good ones
+    best = F.array_max(F.transform(useful, lambda s: F.struct(s["gain"].alias("gain"), (-s["step"]).alias("lenient"),
                                                               s["cutoff"].alias("cutoff"))))
     chosen = ladders.select("stratum", "rule", best["cutoff"].alias("cutoff"))
     return chosen.groupBy("stratum").agg(*[

@@ -4,7 +4,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from abundance.llm.quality_rules import binomial_tail, filter_quality_documents, judge, text_statistics
+from abundance.llm.quality_rules import binomial_tail, certified_cutoffs, filter_quality_documents, judge, text_statistics
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -60,3 +60,11 @@ def test_odd_rows_of_documents_and_labels(spark):
     assert kept.columns == docs.columns
     assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 1]
     assert filter_quality_documents(docs.limit(0), labels.limit(0)).count() == 0
+
+
+def test_a_cutoff_without_gain_is_not_applied(spark):
+    rows = spark.range(1000).selectExpr(
+        "'en' AS lang", "1 AS quality", "100L AS n_words", "IF(id < 5, 90L, 0L) AS n_symbols",
+        "0L AS n_repeat_words", "0L AS n_dup_lines")
+    cutoffs = certified_cutoffs(rows, "lang", "quality").first().asDict()
+    assert cutoffs.pop("stratum") == "en" and set(cutoffs.values()) == {None}
