@@ -37,6 +37,8 @@ N_NEGATIVES = 5
 LEAST = 80
 PART_ROWS = 4096
 TREE_ANCHORS = 1024
+#: Groups of parts; each group gets one copy of all trees.
+LANES = 64
 BLOCK = "ids binary, labels binary, width int, bytes int, matrix binary"
 
 
@@ -175,8 +177,8 @@ def packed(rows: DataFrame, name: str, size: int) -> DataFrame:
     return dealt.groupBy(name).applyInArrow(pack, f"{name} long, {BLOCK}")
 
 
-def _trees(anchors: DataFrame, n_parts: int) -> DataFrame:
-    """Trees of anchors (``id``, ``label``, ``vector``, ``positives``), each for all parts of the candidates."""
+def _trees(anchors: DataFrame) -> DataFrame:
+    """Trees of anchors (``id``, ``label``, ``vector``, ``positives``)."""
     n_trees = max(1, -(-anchors.count() // TREE_ANCHORS))
     known = "array<array<struct<score: bigint, id: bigint>>>"
 
@@ -190,9 +192,19 @@ def _trees(anchors: DataFrame, n_parts: int) -> DataFrame:
 
     fields = ", ".join("a_" + f for f in BLOCK.split(", "))
     dealt = anchors.withColumn("tree", F.pmod(F.monotonically_increasing_id(), F.lit(n_trees)))
-    trees = dealt.groupBy("tree").applyInArrow(
+    return dealt.groupBy("tree").applyInArrow(
         build, f"{fields}, order binary, parent binary, distance binary, positives {known}")
-    return trees.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_parts - 1).cast("long"))))
+
+
+def _meetings(parts: DataFrame, trees: DataFrame) -> DataFrame:
+    """Every part of the candidates with every tree.
+
+    The trees are copied once for each lane, not for each part, so what is moved grows
+    with the rows.  Spark can't tell the size of these copies.  The hint keeps it from
+    gathering them in the driver to broadcast them.
+    """
+    copies = trees.withColumn("lane", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(LANES - 1).cast("long"))))
+    return parts.withColumn("lane", F.pmod("part", F.lit(LANES))).join(copies.hint("merge"), "lane").drop("lane")
 
 
 def _search(parts: DataFrame, trees: DataFrame, n: int, names: list[str]) -> DataFrame:
@@ -214,7 +226,7 @@ def _search(parts: DataFrame, trees: DataFrame, n: int, names: list[str]) -> Dat
                 columns = zip(*found) if found else [[]] * len(names)
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
 
-    return parts.join(trees, "part").mapInArrow(run, ", ".join(f"{c} long" for c in names))
+    return _meetings(parts, trees).mapInArrow(run, ", ".join(f"{c} long" for c in names))
 
 
 def _one_each(rows: DataFrame) -> DataFrame:
@@ -233,14 +245,13 @@ def hard_negatives(rows: DataFrame, is_anchor: Column, key: str = "vec_id", vect
                F.col(vector).alias("vector")]
     candidates = _one_each(sound.select(*columns))
     parts = stored(packed(candidates, "part", PART_ROWS), "vector-parts")
-    n_parts = parts.count()
-    if not n_parts:
+    if parts.isEmpty():
         return rows.sparkSession.createDataFrame(
             [], "anchor_id long, positive_id long, rank int, negative_id long, positive_score long, negative_score long")
     anchors = _one_each(sound.where(is_anchor).select(*columns))
 
     unknown = F.lit(None).cast("array<struct<score: bigint, id: bigint>>")
-    near = _search(parts, _trees(anchors.withColumn("positives", unknown), n_parts), N_POSITIVES,
+    near = _search(parts, _trees(anchors.withColumn("positives", unknown)), N_POSITIVES,
                    ["anchor_id", "positive_id", "score"])
     first = Window.partitionBy("anchor_id").orderBy(F.desc("score"), "positive_id")
     positives = near.withColumn("n", F.row_number().over(first)).where(F.col("n") <= N_POSITIVES).groupBy(
@@ -248,7 +259,7 @@ def hard_negatives(rows: DataFrame, is_anchor: Column, key: str = "vec_id", vect
 
     known = stored(anchors.join(positives, "id"), "positives")
     names = ["anchor_id", "positive_id", "negative_id", "positive_score", "negative_score"]
-    below = _search(parts, _trees(known, n_parts), N_NEGATIVES, names)
+    below = _search(parts, _trees(known), N_NEGATIVES, names)
     order = Window.partitionBy("anchor_id", "positive_id").orderBy(F.desc("negative_score"), "negative_id")
     return below.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= N_NEGATIVES).select(
         *names[:2], "rank", *names[2:])

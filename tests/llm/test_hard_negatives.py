@@ -74,3 +74,10 @@ def test_bounds_hold_and_rule_candidates_out():
         settled.append((high < 0.8 * top).mean())
         scores.score(int(anchor), np.flatnonzero(high >= 0.8 * top), low, high)
     assert np.mean(settled) > 0.5
+
+
+def test_copies_of_trees_stay_out_of_the_driver(spark):
+    parts, trees = spark.range(150).withColumnRenamed("id", "part"), spark.range(3).withColumnRenamed("id", "tree")
+    met = module._meetings(parts, trees)
+    assert sorted(map(tuple, met.collect())) == [(p, t) for p in range(150) for t in range(3)]
+    assert "Broadcast" not in met._jdf.queryExecution().executedPlan().toString()
