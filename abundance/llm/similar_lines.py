@@ -9,7 +9,7 @@ An edit changes two pairs of neighbouring words at most, and these lie side by
 side.  All pairs of words have one fixed order.  A line's keys are its first pairs,
 so many that no near copy can lack them all.  Of two near copies, the one whose
 keys end earlier has a key that the other one has too, so they always meet.  Pairs
-that begin with a long word come first: they are rare, so few other lines meet.
+that are rare in the corpus come first, so few other lines meet.
 
 Lines without letters and digits are never removed.  Null texts stay null.  Rows
 with the same key and text are one document and keep the same lines.
@@ -32,8 +32,10 @@ from abundance.llm.words import mix, slices, text_bytes, word_hashes
 
 #: One word in so many may differ.
 WORDS_PER_EDIT = 5
-#: Flags that tell which lines' words are wanted.
+#: Classes of pairs whose occurrences are counted, and of lines whose words are wanted.
 BUCKETS = 1 << 22
+#: Parts in which the counts are added up.
+BLOCKS = 64
 #: Numbers of 64 bits that describe a line's words.
 PARITIES = [f"bits{i}" for i in range(4)]
 #: Different lines whose pairs are sorted together, and the bits of a pair.
@@ -86,19 +88,41 @@ class Lines:
         bit, part = np.uint64(1) << (self.hashes & np.uint64(63)), self.hashes >> np.uint64(6) & np.uint64(len(PARITIES) - 1)
         return [self.reduced(np.bitwise_xor, np.where(part == np.uint64(i), bit, np.uint64(0))) for i in range(len(PARITIES))]
 
-    def word_lengths(self) -> np.ndarray:
-        """Bytes of each word."""
-        body, starts = text_bytes(self.lines)
-        edge = np.zeros(len(body) + 1, bool)
-        edge[starts] = True
-        inside = body != 32
-        begins = inside & (edge[:-1] | np.r_[True, ~inside[:-1]])
-        ends = inside & (edge[1:] | np.r_[~inside[1:], True])
-        return np.flatnonzero(ends) - np.flatnonzero(begins) + 1
+    def pairs(self) -> np.ndarray:
+        """Hashes of each word and the next one, the last word of a line included."""
+        return mix(self.hashes * np.uint64(3) + np.r_[self.hashes[1:], np.zeros(min(len(self.hashes), 1), np.uint64)])
 
 
-def pair_keys(lines: Lines) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of all different lines, and the line (``node``) of each.
+def pair_ranks(docs: DataFrame, text: str) -> np.ndarray:
+    """How common each class of pairs is in the corpus, from 0 to 127.
+
+    A task counts a class up to 255, so its counts take as many bytes as there are classes.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(BUCKETS, np.int64)
+        for batch in batches:
+            for texts in slices(batch.column(0)):
+                counts += np.bincount((Lines(texts).pairs() & np.uint64(BUCKETS - 1)).astype(np.int64), minlength=BUCKETS)
+        if counts.any():
+            parts = np.minimum(counts, 255).astype(np.uint8).reshape(BLOCKS, -1)
+            yield pa.RecordBatch.from_arrays([pa.array(range(BLOCKS), pa.int32()), pa.array([p.tobytes() for p in parts])],
+                                             ["block", "counts"])
+
+    def add(parts: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(c.as_py(), np.uint8).astype(np.int64) for c in parts.column("counts"))
+        ranks = np.minimum(4 * np.log2(total + 1), 127).astype(np.uint8)
+        return pa.table({"block": parts.column("block")[:1], "ranks": [ranks.tobytes()]})
+
+    found = docs.select(text).mapInArrow(count, "block int, counts binary").groupBy("block").applyInArrow(
+        add, "block int, ranks binary")
+    ranks = np.zeros((BLOCKS, BUCKETS // BLOCKS), np.uint8)
+    for block, values in found.collect():
+        ranks[block] = np.frombuffer(values, np.uint8)
+    return ranks.reshape(-1)
+
+
+def pair_keys(lines: Lines, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of all different lines, and the line (``node``) of each.  ``ranks`` (``pair_ranks``) orders them.
 
     Take a line of ``n`` words and a near copy that is ``d`` words longer, so at
     least ``d`` of its ``e`` edits insert a word.  These spoil one pair each, others
@@ -110,9 +134,9 @@ def pair_keys(lines: Lines) -> tuple[np.ndarray, np.ndarray]:
     """
     _, chosen = np.unique(lines.node, return_index=True)
     chosen = np.sort(chosen[lines.length[chosen] >= WORDS_PER_EDIT - 1])
-    after = np.r_[lines.hashes[1:], np.uint64(0)]
-    rank = (127 - np.minimum(lines.word_lengths(), 127)).astype(np.uint64) << np.uint64(PAIR_BITS - 7)
-    pairs = rank | mix(lines.hashes * np.uint64(3) + after) >> np.uint64(LINE_BITS + 7)
+    pairs = lines.pairs()
+    rank = ranks[(pairs & np.uint64(BUCKETS - 1)).astype(np.int64)].astype(np.uint64) << np.uint64(PAIR_BITS - 7)
+    pairs = rank | pairs >> np.uint64(LINE_BITS + 7)
     parts = [_keys_of(lines, pairs, chosen[i:i + (1 << LINE_BITS)]) for i in range(0, max(len(chosen), 1), 1 << LINE_BITS)]
     return np.concatenate([keys for keys, _ in parts]), np.concatenate([nodes for _, nodes in parts])
 
@@ -200,10 +224,12 @@ def text_lines(docs: DataFrame, key: str, text: str) -> DataFrame:
 
 def line_keys(docs: DataFrame, text: str) -> DataFrame:
     """The keys (``at``) of each line (``node``)."""
+    ranks = docs.sparkSession.sparkContext.broadcast(pair_ranks(docs, text))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in slices(batch.column(0)):
-                keys, nodes = pair_keys(Lines(texts))
+                keys, nodes = pair_keys(Lines(texts), ranks.value)
                 yield pa.RecordBatch.from_arrays([_signed(keys), _signed(nodes)], ["at", "node"])
 
     return docs.select(text).mapInArrow(run, "at long, node long")
@@ -219,8 +245,20 @@ def word_signs(hashes: np.ndarray) -> np.ndarray:
     return (sign[:, None] >> shifts & np.uint64(0x3F) | marks).astype(np.uint8)
 
 
+def word_bags(hashes: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """One number for each word of each line; a word that comes again in its line has another number."""
+    line = np.repeat(np.arange(len(lengths)), lengths)
+    order = np.lexsort((hashes, line))  # lines stay in order
+    hashes = hashes[order]
+    fresh = np.r_[True, (hashes[1:] != hashes[:-1]) | (line[1:] != line[:-1])][:len(hashes)]
+    place = np.arange(len(hashes))
+    number = place - np.maximum.accumulate(np.where(fresh, place, 0))
+    values = mix(hashes + mix(number.astype(np.uint64))).astype(np.uint16).view(np.int16)
+    return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(lengths)], pa.int32()), pa.array(values))
+
+
 def signed_lines(docs: DataFrame, text: str, nodes: DataFrame) -> DataFrame:
-    """``node`` and ``signs`` (``word_signs``) of the lines in ``nodes``, and of a few others.
+    """``node``, ``signs`` (``word_signs``) and ``bag`` (``word_bags``) of the lines in ``nodes``, and of a few others.
 
     A bitmap of fixed size drops most other lines before anything is moved.
     """
@@ -238,14 +276,16 @@ def signed_lines(docs: DataFrame, text: str, nodes: DataFrame) -> DataFrame:
                 chosen = chosen[flags[(lines.node[chosen] & np.uint64(BUCKETS - 1)).astype(np.int64)]]
                 keep = np.zeros(len(lines.length), bool)
                 keep[chosen] = True
-                signs = word_signs(lines.hashes[np.repeat(keep, lines.length)])
+                hashes = lines.hashes[np.repeat(keep, lines.length)]
+                signs = word_signs(hashes)
                 ends = np.r_[0, 4 * np.cumsum(lines.length[keep])].astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
                     _signed(lines.node[keep]),
-                    pa.StringArray.from_buffers(len(ends) - 1, pa.py_buffer(ends), pa.py_buffer(signs.tobytes()))],
-                    ["node", "signs"])
+                    pa.StringArray.from_buffers(len(ends) - 1, pa.py_buffer(ends), pa.py_buffer(signs.tobytes())),
+                    word_bags(hashes, lines.length[keep])], ["node", "signs", "bag"])
 
-    return docs.select(text).mapInArrow(run, "node long, signs string").groupBy("node").agg(F.first("signs").alias("signs"))
+    return docs.select(text).mapInArrow(run, "node long, signs string, bag array<smallint>").groupBy("node").agg(
+        F.first("signs").alias("signs"), F.first("bag").alias("bag"))
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, text: str) -> DataFrame:
@@ -254,9 +294,17 @@ def _verified(pairs: DataFrame, docs: DataFrame, text: str) -> DataFrame:
     if pairs.isEmpty():
         return pairs
     signs = stored(signed_lines(docs, text, pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()), "signs")
-    x, y = (signs.select(F.col("node").alias(n), F.col("signs").alias(t)) for n, t in (("a", "x"), ("b", "y")))
+
+    def with_both(pairs: DataFrame, column: str) -> DataFrame:
+        x, y = (signs.select(F.col("node").alias(n), F.col(column).alias(t)) for n, t in (("a", "x"), ("b", "y")))
+        return pairs.join(x, "a").join(y, "b")
+
+    # An edit takes or adds one word at most.  Bags of words tell that much sooner than the distance.
+    lost = F.size(F.array_except("x", "y"))
+    near = with_both(pairs, "bag").where(
+        F.greatest(lost, lost + F.size("y") - F.size("x")) <= max_edits(F.greatest(F.size("x"), F.size("y")))).select("a", "b")
     most = max_edits(F.greatest(F.length("x"), F.length("y"))).cast("int")
-    return pairs.join(x, "a").join(y, "b").where(F.levenshtein("x", "y") <= most).select("a", "b")
+    return with_both(near, "signs").withColumn("most", most).where("levenshtein(x, y, most) >= 0").select("a", "b")
 
 
 def _possible_pairs(pairs: DataFrame, facts: DataFrame, possible: Column) -> DataFrame:

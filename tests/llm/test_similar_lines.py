@@ -1,6 +1,9 @@
 import random
 
-from abundance.llm.similar_lines import remove_repeated_lines, without_repeated_lines
+import numpy as np
+import pyarrow as pa
+
+from abundance.llm.similar_lines import Lines, pair_keys, pair_ranks, remove_repeated_lines, without_repeated_lines
 
 LINE = "subscribe to our weekly newsletter for the latest stories about gardens rivers mountains and towns"
 
@@ -64,3 +67,14 @@ def test_a_fifth_of_the_words_may_differ(spark):
     docs = spark.createDataFrame([(1, "gardens rivers mountains and towns"), (2, "gardens rivers mountains or towns")],
                                  "doc_id long, text string")
     assert {r.doc_id: r.removed_lines for r in remove_repeated_lines(docs).collect()} == {1: 0, 2: 1}
+
+
+def test_lines_meet_at_rare_pairs(spark):
+    rng = random.Random(5)
+    # Made-up lines: ten long words that all lines have, and short ones that few have.
+    common = [f"commonlongword{i}" for i in range(10)]
+    lines = [" ".join(common + [f"{rng.randrange(16 ** 4):04x}" for _ in range(15)]) for _ in range(300)]
+    ranks = pair_ranks(spark.createDataFrame([(t,) for t in lines], "text string"), "text")
+    keys, _ = pair_keys(Lines(pa.array(lines)), ranks)
+    _, met = np.unique(keys, return_counts=True)
+    assert met.max() < 10
