@@ -8,7 +8,8 @@ import tempfile
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from abundance.plans import diversity, matrices
+from abundance.operators.reshape import with_position
+from abundance.plans import diversity, jobs, matrices
 from abundance.sources.export import export_long_csv, export_tags_csv, write_matrix_csv
 from tests.fixture import counts_df, groups_df, lookup_df
 
@@ -32,6 +33,24 @@ def test_long_csv_round_trip(spark):
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, written.collect()))
 
 
+def test_long_table_is_listed_from_sorted_samples(spark):
+    extra = spark.createDataFrame(
+        [("GR", None, 1.0, "2", "200x", 1010.0, 4.0, 1.0), ("AA", None, 1.0, "??", "200x", 1010.0, 4.0, 1.0),
+         (None, None, 1.0, "2", "200x", 1010.0, 4.0, 0.0), ("GR", None, 1.0, "2", "200x", 1010.0, 4.0, 0.0)],
+        "site string, col_date date, al double, vol string, tot_mag string, sp_code double, total double, al_notes double")
+    counts = counts_df(spark).unionByName(extra, allowMissingColumns=True)
+    groups = groups_df(spark).union(groups_df(spark).limit(2))
+    samples, expand = diversity.density_by_sample(counts, groups)
+    numbered = with_position(samples, jobs.sample_order(), "row_index", expand)
+    rows = sorted(map(tuple, numbered.collect()))
+    assert [r[0] for r in rows] == list(range(1, len(rows) + 1))
+    keys = [(r[1], r[2] is None, str(r[2]), r[3]) for r in rows]
+    assert keys == sorted(keys)
+    assert sorted(map(repr, (r[1:] for r in rows))) == sorted(repr(tuple(r)) for r in diversity.full_density(counts, groups).collect())
+    plan = numbered._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan and "Exchange rangepartitioning" not in plan
+
+
 def test_matrix_and_tags_csv(spark):
     m = matrices.screened_matrix_text(counts_df(spark), lookup_df(spark), "genus")
     path = os.path.join(_dir(), "matrix")
