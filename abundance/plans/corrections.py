@@ -38,11 +38,11 @@ def distinct_rows(counts: DataFrame) -> DataFrame:
     """The columns that densities need of each different row, and ``n_copies``.
 
     All columns tell rows apart.  Those that densities don't need, long notes among
-    them, are compared by a 256-bit digest, so they aren't shuffled.
+    them, are compared by a digest of 16 bytes, so they aren't shuffled.
     """
     rest = [F.col(c) for c in counts.columns if c not in USED]
     # As JSON, a missing value differs from a blank one.
-    digest = F.sha2(F.to_json(F.struct(*rest)), 256) if rest else F.lit("")
+    digest = F.unhex(F.md5(F.to_json(F.struct(*rest)))) if rest else F.lit("")
     rows = counts.withColumn("site", station_name()).select(*USED, digest.alias("rest"))
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("n_copies")).drop("rest")
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from abundance.operators.quality import find_duplicates, profile_columns, repeat_rows
+from abundance.operators.quality import find_duplicates, profile_columns, repeat_rows, repeated_species_in_aliquot
+from abundance.plans.corrections import distinct_rows
 from tests.fixture import ROWS, counts_df
 
 
@@ -26,3 +27,25 @@ def test_profile_columns(spark):
     assert prof["vol"].data_type == "string" and prof["vol"].n_distinct == 4
     assert prof["comment"].n_null == 12 and prof["comment"].min_value is None
     assert prof["site"].position == 1
+
+
+NOTES = "site string, col_date date, al double, sp_code double, ent_name string, ent_notes string, total double"
+
+
+def test_exact_copies_in_an_aliquot_are_told_by_hash(spark):
+    counts = spark.createDataFrame([
+        ("GR", None, 1.0, 7.0, "x", None, 0.0), ("GR", None, 1.0, 7.0, None, "x", 0.0),
+        ("GR", None, 1.0, 7.0, None, "x", -0.0), ("BP", None, 1.0, 7.0, None, None, None)], NOTES)
+    out = repeated_species_in_aliquot(counts)
+    assert [(r.site, r.sp_code, r.n_rows, r.n_exact_copies) for r in out.collect()] == [("GR", "7", 3, 1)]
+    keys = [line for line in out._jdf.queryExecution().executedPlan().toString().splitlines() if "HashAggregate(keys=" in line]
+    assert keys and not any("ent_notes" in line.split("functions=")[0] for line in keys)
+
+
+def test_notes_are_compared_by_a_short_digest(spark):
+    counts = spark.createDataFrame([("GR", None, 1.0, 7.0, n, m, 1.0) for n, m in
+                                    (("x", None), (None, "x"), (None, "x"), ("", "x"))], NOTES)
+    full = counts_df(spark, []).unionByName(counts, allowMissingColumns=True)
+    once = distinct_rows(full)
+    assert sorted(r.n_copies for r in once.collect()) == [1, 1, 2]
+    assert "unhex(md5(" in once._jdf.queryExecution().optimizedPlan().toString()
