@@ -102,3 +102,15 @@ def test_species_density_ignores_partitioning(spark, rows, parts):
 
 def _text_row(r):
     return tuple(str(x) for x in r)
+
+
+def test_samples_are_pooled_by_sums_and_keyed_by_numbers(spark):
+    """Two species share aliquot 1 and its volume, which counts once; aliquot 2 has two volumes."""
+    day = DATES[0]
+    rows = [("LM", day, 1.0, "0.5", "200x", 1001.0, 3.0, 0.0, 0.0), ("LM", day, 1.0, "0.5", "200x", 1002.0, 4.0, 0.0, 0.0),
+            ("LM", day, 2.0, "0.5", "200x", 1001.0, 5.0, 0.0, 0.0), ("LM", day, 2.0, "0.25", "200x", None, 6.0, 0.0, 0.0)]
+    samples, _ = diversity.diversity_samples(counts_df(spark, rows), groups_df(spark))
+    assert samples.schema["present"].dataType.keyType.typeName() == "long"
+    assert "collect_set" not in samples._jdf.queryExecution().optimizedPlan().toString()
+    sample, = samples.collect()
+    assert sample.total_volume == 1.25 and sorted(sample.present.values()) == [4, 6, 8]
