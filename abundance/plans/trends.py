@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from abundance.functions import code_text, ieee_divide, parse_decimal, strict_sum
 from abundance.operators.aggregates import SAMPLE, sample_volume
 from abundance.operators.joins import attach_sample_volume, null_safe_join
 from abundance.plans.stations import finite
+from abundance.session import stored
 from abundance.sources.landing import land_legacy
 from abundance.sources.lookups import from_taxa_levels
 
@@ -52,57 +53,82 @@ def annual_means(record: DataFrame, levels: DataFrame) -> DataFrame:
         ieee_divide(F.coalesce("sum", F.lit(0.0)), counted).alias("mean_density"))
 
 
-def monthly_means(dens: DataFrame) -> DataFrame:
-    """``density`` of each species in every month in which its station was sampled.
+def monthly_sums(dens: DataFrame) -> DataFrame:
+    """``density`` of each species summed over its dates in a month at a station.
 
-    The mean is over the station's dates in that month, 0 for dates without the species.
-    It is NULL in months in which one of them is missing or not finite.
+    ``days`` has a bit for each of these dates, ``known`` tells that all are finite numbers.
     """
-    rows = dens.where(F.col("site").isNotNull() & F.col("col_date").isNotNull() & F.col("sp_code").isNotNull()).select(
-        "site", "sp_code", "col_date", "density", F.year("col_date").alias("year"), F.month("col_date").alias("month"))
-    # A station's months travel as one array, bounded by the calendar.
-    months = rows.select("site", "year", "month", "col_date").distinct().groupBy("site", "year", "month").agg(
-        F.count("*").alias("n_dates")).groupBy("site").agg(F.collect_list(F.struct("year", "month", "n_dates")).alias("months"))
-    sums = rows.groupBy("site", "sp_code", "year", "month").agg(
-        F.sum("density").alias("sum"), F.bool_and(finite()).alias("known"))
-    every = sums.select("site", "sp_code").distinct().join(months, "site").select("site", "sp_code", F.inline("months"))
-    return every.join(sums, ["site", "sp_code", "year", "month"], "left").select(
-        "site", "sp_code", "year", "month",
-        F.when(F.coalesce("known", F.lit(True)), F.coalesce("sum", F.lit(0.0)) / F.col("n_dates")).alias("density"))
+    rows = dens.where(F.col("site").isNotNull() & F.col("col_date").isNotNull() & F.col("sp_code").isNotNull())
+    day = F.expr("shiftleft(1, day(col_date) - 1)")
+    return rows.groupBy("site", "sp_code", F.month("col_date").alias("month"), F.year("col_date").alias("year")).agg(
+        F.sum("density").alias("sum"), F.bool_and(finite()).alias("known"), F.bit_or(day).alias("days"))
+
+
+def pairs_of(n: Column) -> Column:
+    """How many pairs ``n`` things make."""
+    return (n * (n - 1) / 2).cast("long")
 
 
 def seasonal_trend_test(dens: DataFrame) -> DataFrame:
     """Seasonal Kendall test: does a species' density at a station rise or fall over the years?
 
-    Only equal calendar months of different years are compared.  ``score`` counts rising
-    less falling pairs, ``slope`` is the median change per year, and ``z`` is the score in
-    standard deviations, moved by one towards 0.
+    A month's density is the mean over the station's dates in it, 0 for dates without the
+    species.  It is missing if one of them is missing or not finite.  Only equal calendar
+    months of different years are compared.  ``score`` counts rising less falling pairs,
+    ``slope`` is the median change per year, and ``z`` is the score in standard deviations,
+    moved by one towards 0.
+
+    Most species are absent from most samples.  Two months without the species differ by 0,
+    so such pairs are only counted, and no row is made for a month without the species.
     """
+    sums = stored(monthly_sums(dens), "monthly-densities")
+    # For each station the years in which it was visited in a calendar month, with the number of dates.
+    visits = sums.groupBy("site", "month", "year").agg(F.bit_count(F.bit_or("days")).alias("n_dates")).groupBy(
+        "site", "month").agg(F.map_from_entries(F.collect_list(F.struct("year", "n_dates"))).alias("years"))
+    calendar = visits.groupBy("site").agg(
+        F.map_from_entries(F.collect_list(F.struct("month", "years"))).alias("months"),
+        F.sum(pairs_of(F.size("years"))).alias("pairs_at_site"))
+    dated = sums.join(calendar, "site").withColumn("years", F.col("months")[F.col("month")])
+    density = F.col("sum") / F.col("years")[F.col("year")]
+    means = dated.select("site", "sp_code", "month", "year", "known", "pairs_at_site", F.map_keys("years").alias("years"),
+                         density.alias("density"))
     # Nine digits tell values apart; beyond them lies rounding.
     size = F.pow(F.lit(10.0), F.floor(F.log10("density")) - 8)
-    means = monthly_means(dens).withColumn(
-        "place", F.when(F.col("density") > 0, F.round(F.col("density") / size) * size).otherwise(F.col("density")))
+    place = F.when(F.col("density") > 0, F.round(F.col("density") / size) * size).otherwise(F.col("density"))
     series = means.groupBy("site", "sp_code", "month").agg(
-        F.collect_list(F.when(F.col("density").isNotNull(), F.struct("year", "density", "place"))).alias("years"))
+        F.any_value("pairs_at_site").alias("pairs_at_site"), F.any_value("years").alias("years"),
+        F.collect_list(F.when(F.col("known") & (F.col("density") != 0), F.struct("year", "density", place.alias("place")))).alias("found"),
+        F.collect_list(F.when(~F.col("known"), F.col("year"))).alias("unknown"))
+    absent = F.array_except("years", F.concat("found.year", "unknown"))
+    months = series.withColumn("absent", F.transform(absent, lambda y: F.struct(
+        y.alias("year"), F.lit(0.0).alias("density"), F.lit(0.0).alias("place"))))
     # Pairs are made within one station's month, so their number is bounded by the calendar.
-    pairs = F.flatten(F.transform("years", lambda a: F.transform(
-        F.filter("years", lambda b: b["year"] > a["year"]),
-        lambda b: F.struct(F.signum(b["place"] - a["place"]).alias("sign"),
+    pairs = F.flatten(F.transform("found", lambda a: F.transform(
+        F.concat("absent", F.filter("found", lambda b: b["year"] > a["year"])),
+        lambda b: F.struct((F.signum(b["place"] - a["place"]) * F.signum(b["year"] - a["year"])).alias("sign"),
                            ((b["density"] - a["density"]) / (b["year"] - a["year"])).alias("slope")))))
-    per_month = series.withColumn("pairs", pairs)
+    per_month = months.withColumn("pairs", pairs)
 
     def spread(n):
         return n * (n - 1) * (2 * n + 5)
 
-    ties = F.aggregate(F.array_distinct(F.col("years.place")), F.lit(0), lambda acc, x: acc + spread(
-        F.size(F.filter("years", lambda y: y["place"] == x))))
-    variance = (spread(F.size("years")) - ties) / 18
+    n_known = F.size("years") - F.size("unknown")
+    ties = F.aggregate(F.array_distinct(F.col("found.place")), spread(F.size("absent")), lambda acc, x: acc + spread(
+        F.size(F.filter("found", lambda y: y["place"] == x))))
     out = per_month.groupBy("site", "sp_code").agg(
-        F.sum(F.size("pairs")).alias("n_pairs"),
+        (F.any_value("pairs_at_site") - F.sum(pairs_of(F.size("years")) - pairs_of(n_known))).alias("n_pairs"),
         F.sum(F.aggregate("pairs", F.lit(0.0), lambda acc, p: acc + p["sign"])).cast("long").alias("score"),
-        F.sort_array(F.flatten(F.collect_list("pairs.slope"))).alias("slopes"), F.sum(variance).alias("variance"))
-    n, score = F.size("slopes"), F.col("score")
-    median = (F.get("slopes", F.floor((n - 1) / 2).cast("int")) + F.get("slopes", F.floor(n / 2).cast("int"))) / 2
+        F.sort_array(F.flatten(F.collect_list("pairs.slope"))).alias("slopes"),
+        F.sum((spread(n_known) - ties) / 18).alias("variance"))
+    n, score = F.col("n_pairs"), F.col("score")
+    falling, unlisted = F.size(F.filter("slopes", lambda x: x < 0)), n - F.size("slopes")
+
+    def slope_at(place):
+        """The pairs that were only counted have their place between falling and rising ones."""
+        return F.when(place < falling, F.get("slopes", place.cast("int"))).when(
+            place < falling + unlisted, F.lit(0.0)).otherwise(F.get("slopes", (place - unlisted).cast("int")))
+
+    median = (slope_at(F.floor((n - 1) / 2)) + slope_at(F.floor(n / 2))) / 2
     return out.select(
         "site", "sp_code", "n_pairs", "score", F.when(n > 0, median).alias("slope"),
         F.when(F.col("variance") > 0, (score - F.signum(score)) / F.sqrt("variance")).alias("z"))

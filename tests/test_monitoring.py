@@ -60,6 +60,21 @@ def test_seasonal_trend(spark):
     assert (got["2"].n_pairs, got["2"].score, got["2"].slope) == (6, -3, -0.375)
 
 
+def test_seasonal_trend_of_rare_species_equals_all_pairs(spark):
+    """Months without a species count as 0, yet no row is made for them."""
+    some = random.Random(5)
+    days = [D(y, m, 3) for y in range(2014, 2020) for m in (1, 2, 7) if some.random() < 0.8]
+    found = {(s, d): some.choice([0.0, 1.0, 2.0, 5.0]) for s in "12345" for d in days if some.random() < int(s) / 5}
+    out = trends.seasonal_trend_test(densities(spark, [("A", d, s, v) for (s, d), v in found.items()]))
+    assert "Generate" not in out._jdf.queryExecution().optimizedPlan().toString()
+    visited = {d for _, d in found}
+    for r in out.collect():
+        pairs = [(a, b) for a in visited for b in visited if a.month == b.month and a.year < b.year]
+        rises = [(found.get((r.sp_code, b), 0.0) - found.get((r.sp_code, a), 0.0)) / (b.year - a.year) for a, b in pairs]
+        assert (r.n_pairs, r.score) == (len(pairs), int(sum(np.sign(rises))))
+        assert r.slope == pytest.approx(float(np.median(rises)))
+
+
 def test_ordination_equals_a_plain_decomposition(spark, tmp_path):
     some = random.Random(4)
     rows = [("A", D(2019, 1, 1) + dt.timedelta(days=i), f"{s}.5", some.expovariate(1 / (1 + s))) for i in range(40) for s in range(5)
