@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from abundance.operators.quality import find_duplicates, profile_columns, repeat_rows, repeated_species_in_aliquot
+from abundance.operators.quality import find_duplicates, maybe_repeated, profile_columns, repeat_rows, repeated_species_in_aliquot
 from abundance.plans.corrections import distinct_rows
 from tests.fixture import ROWS, counts_df
 
@@ -21,6 +21,17 @@ def test_hot_duplicate_group(spark):
     assert {r.dupe_count for r in dupes.collect()} == {501}
 
 
+def test_only_possible_copies_are_compared(spark):
+    rows = ROWS + [ROWS[3], ROWS[5]]
+    counts = counts_df(spark, rows)
+    # Rows that differ only in where a value is missing have equal hashes, yet are no copies.
+    swapped = spark.createDataFrame([("GR", "x", None), ("GR", None, "x"), ("LM", "y", "z")], "site string, id_name string, comment string")
+    assert sorted(r.site for r in maybe_repeated(counts).collect()) == sorted([ROWS[3][0], ROWS[5][0]] * 2)
+    assert maybe_repeated(swapped).count() == 2 and find_duplicates(swapped).count() == 0
+    zeros = spark.createDataFrame([(0.0, None), (-0.0, None), (float("nan"), "a"), (float("nan"), "a")], "x double, y string")
+    assert find_duplicates(zeros).count() == 4
+
+
 def test_profile_columns(spark):
     prof = {r.column_name: r for r in profile_columns(counts_df(spark)).collect()}
     assert prof["sp_code"].min_value == "1001" and prof["sp_code"].max_value == "4001"
