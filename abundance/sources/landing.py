@@ -54,13 +54,15 @@ def land_counts(counts: DataFrame, out_dir: str, replace: bool = False) -> DataF
     """Write the typed sheet and its quarantine; return the typed rows.
 
     ``out_dir/typed`` is partitioned by collection year (``col_year``), and
-    ``out_dir/quarantine`` holds the raw values of invalid rows.  Landing is
+    ``out_dir/quarantine`` holds the raw values of invalid rows.  The writer sorts
+    what a task holds by year, so rows are first dealt by year and station into parts
+    of limited size: however large the sheet's files are, no task sorts one whole.  Landing is
     never appended: a rerun into the same folder with ``replace=True``
     replaces both folders, and without it an existing landing is an error.
     """
     mode = "overwrite" if replace else "errorifexists"
     typed = typed_counts(counts)
-    typed.withColumn("col_year", F.year("col_date")).write.mode(mode).partitionBy(
+    typed.withColumn("col_year", F.year("col_date")).hint("rebalance", F.col("col_year"), F.col("site")).write.mode(mode).partitionBy(
         "col_year"
     ).parquet(f"{out_dir}/typed")
     raw_flagged = counts.select("*", typed_validity(counts).alias("valid"))

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from abundance.operators.reshape import with_position
 from abundance.plans import diversity, jobs, matrices
 from abundance.sources.export import export_long_csv, export_tags_csv, write_matrix_csv
-from tests.fixture import counts_df, groups_df, lookup_df
+from tests.fixture import ROWS, counts_df, groups_df, lookup_df
 
 
 def _dir():
@@ -84,6 +84,21 @@ def test_landing_replaces_and_never_appends(spark):
     assert spark.read.parquet(os.path.join(out, "quarantine")).count() == 0
 
 
+def test_landing_deals_out_a_large_file(spark):
+    from abundance.sources.landing import land_counts
+
+    out, coalesce = os.path.join(_dir(), "landing"), "spark.sql.adaptive.coalescePartitions.enabled"
+    rows = [(f"S{i}", *ROWS[0][1:]) for i in range(40)]
+    spark.conf.set(coalesce, "false")
+    try:
+        land_counts(counts_df(spark, rows).coalesce(1), out)
+    finally:
+        spark.conf.unset(coalesce)
+    files = os.listdir(os.path.join(out, "typed", "col_year=2019"))
+    assert len([f for f in files if f.endswith(".parquet")]) > 1
+    assert spark.read.parquet(os.path.join(out, "typed")).count() == 40
+
+
 def test_outer_blanks_survive(spark):
     long = spark.createDataFrame([(" GR ", "a"), ("BP\t", None)], "site string, note string")
     path = os.path.join(_dir(), "long")
