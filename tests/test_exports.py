@@ -10,8 +10,10 @@ from pyspark.sql import types as T
 
 from abundance.operators.reshape import with_position
 from abundance.plans import diversity, jobs, matrices
+from abundance.plans.jobs import species_density_job
+from abundance.plans.species import DENSITY_COLUMNS
 from abundance.sources.export import export_long_csv, export_tags_csv, write_matrix_csv
-from tests.fixture import ROWS, counts_df, groups_df, lookup_df
+from tests.fixture import ROWS, counts_df, groups_df, levels_df, lookup_df
 
 
 def _dir():
@@ -99,6 +101,14 @@ def test_landing_deals_out_a_large_file(spark):
     assert spark.read.parquet(os.path.join(out, "typed")).count() == 40
 
 
+def test_species_run_writes_little(spark):
+    out = _dir()
+    dens = species_density_job(counts_df(spark), levels_df(spark), out)
+    assert all(f.endswith(".csv.gz") for f in os.listdir(os.path.join(out, "densities_species_csv")) if f.startswith("part-"))
+    kept = spark.read.parquet(*dens.inputFiles())
+    assert not {"sitedate", "ym", "ID"} & set(kept.columns) and dens.columns == DENSITY_COLUMNS
+
+
 def test_outer_blanks_survive(spark):
     long = spark.createDataFrame([(" GR ", "a"), ("BP\t", None)], "site string, note string")
     path = os.path.join(_dir(), "long")
